@@ -29,9 +29,9 @@ CLASS_C = "C - Bottom 5%"
 
 
 def product_dim(star: tables.Star) -> DataFrame:
-    """The product dimension, marked for broadcast: it is bounded at 5,000
-    rows for any data size."""
-    return F.broadcast(star.dim_product)
+    """The product dimension, marked for broadcast when it is known to be
+    bounded (the stored one holds at most 5,000 rows for any data size)."""
+    return F.broadcast(star.dim_product) if star.bounded_products else star.dim_product
 
 
 def sku_revenue(star: tables.Star, by: list[str]) -> DataFrame:
@@ -161,6 +161,22 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, out: str | None) -> D
     return store_analysis(df, out or output_root(spark, name))
 
 
+def store_analyses(star: tables.Star, stg: DataFrame, root: str) -> dict[str, str]:
+    """Run the five analyses and store each under ``root``; returns paths."""
+    results = {
+        "abc_analysis": abc_analysis(star),
+        "slow_movers": slow_movers(star),
+        "monthly_seasonality": monthly_seasonality(star.fact),
+        "country_concentration": country_concentration(star),
+        "cancellation_by_product": cancellation_by_product(stg),
+    }
+    paths = {}
+    for name, df in results.items():
+        paths[name] = f"{root.rstrip('/')}/{name}"
+        write_table(df.coalesce(1), paths[name])
+    return paths
+
+
 def abc_analysis_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return _stored(spark, abc_analysis(tables.Star.load(spark, root)), "abc_analysis", out)
 

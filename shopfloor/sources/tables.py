@@ -32,10 +32,14 @@ class Star:
     """The stored star schema: fact table plus product and customer dimensions."""
 
     def __init__(self, fact: DataFrame, dim_product: DataFrame,
-                 dim_customer: DataFrame):
+                 dim_customer: DataFrame, bounded_products: bool = True):
         self.fact = fact
         self.dim_product = dim_product
         self.dim_customer = dim_customer
+        # The stored product dimension holds at most 5,000 rows for any data
+        # size.  A dimension freshly built from raw lines carries no such
+        # promise, and its join is then left to adaptive execution.
+        self.bounded_products = bounded_products
 
     @classmethod
     def load(cls, spark: SparkSession, root: str,
