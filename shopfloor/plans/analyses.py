@@ -21,7 +21,7 @@ from shopfloor.functions import is_cancelled, month_name, percent, shift_months
 from shopfloor.operators.ranking import add_cumulative_desc
 from shopfloor.operators.topk import desc_then_keys, top_k
 from shopfloor.sources import tables
-from shopfloor.sources.storage import output_root, write_table
+from shopfloor.sources.storage import output_root, run_concurrently, write_table
 
 CLASS_A = "A - Top 80%"
 CLASS_B = "B - Next 15%"
@@ -170,10 +170,12 @@ def store_analyses(star: tables.Star, stg: DataFrame, root: str) -> dict[str, st
         "country_concentration": country_concentration(star),
         "cancellation_by_product": cancellation_by_product(stg),
     }
-    paths = {}
-    for name, df in results.items():
-        paths[name] = f"{root.rstrip('/')}/{name}"
-        write_table(df.coalesce(1), paths[name])
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in results}
+
+    def store(df: DataFrame, path: str):
+        return lambda: write_table(df.coalesce(1), path)
+
+    run_concurrently({name: store(df, paths[name]) for name, df in results.items()})
     return paths
 
 

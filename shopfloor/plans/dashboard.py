@@ -19,7 +19,7 @@ from shopfloor.operators.topk import desc_then_keys, top_k, top_k_per_group
 from shopfloor.plans.analyses import (CLASS_A, CLASS_B, CLASS_C, abc_classes,
                                       duck_percent, product_dim, sku_revenue)
 from shopfloor.sources import tables
-from shopfloor.sources.storage import output_root
+from shopfloor.sources.storage import output_root, run_concurrently
 
 PRODUCT_ATTRS = {"stock_code", "description", "category_bucket"}
 CUSTOMER_ATTRS = {"customer_id", "country", "customer_segment"}
@@ -203,6 +203,12 @@ def star_query(star: tables.Star, by: Sequence[str],
     return out
 
 
+DATASETS = ["kpi_totals", "monthly_revenue", "top_products", "top_countries",
+            "category_revenue", "segment_revenue", "abc_summary", "cancellation_summary",
+            "yearly_kpis", "monthly_revenue_by_year", "top_products_by_year",
+            "top_countries_by_year", "category_revenue_by_year", "segment_revenue_by_year"]
+
+
 # Dataset name -> builder, as exported for the dashboard.
 def dashboard_datasets(star: tables.Star, stg: DataFrame) -> dict[str, DataFrame]:
     return {
@@ -228,12 +234,16 @@ def export_dashboard(star: tables.Star, stg: DataFrame, root: str) -> DataFrame:
     (replacing earlier exports, null fields written out) and return
     ``dataset, row_count`` read back from the written files."""
     spark = stg.sparkSession
-    counts = []
-    for name, df in dashboard_datasets(star, stg).items():
-        path = f"{root.rstrip('/')}/{name}"
-        df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-        counts.append(spark.read.text(path).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("dataset"), "row_count"))
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in DATASETS}
+
+    def export(df: DataFrame, path: str):
+        return lambda: (df.coalesce(1).write.mode("overwrite")
+                        .option("ignoreNullFields", "false").json(path))
+
+    run_concurrently({name: export(df, paths[name])
+                      for name, df in dashboard_datasets(star, stg).items()})
+    counts = [spark.read.text(paths[name]).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("dataset"), "row_count") for name in DATASETS]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -19,7 +19,7 @@ from shopfloor.functions.text import CATEGORY_RULES
 from shopfloor.operators.ranking import add_ntile, add_row_number, most_frequent
 from shopfloor.plans import cleaning
 from shopfloor.sources import tables
-from shopfloor.sources.storage import output_root, write_table
+from shopfloor.sources.storage import output_root, run_concurrently, write_table
 
 SEGMENT_TILES = 10
 MID_TILE = 6
@@ -135,9 +135,14 @@ def store_star(stg: DataFrame, root: str) -> dict[str, str]:
              ["ods_retail", "dim_date", "dim_product", "dim_customer", "fact_sales"]}
     write_table(cleaning.clean_sales(stg), paths["ods_retail"])
     ods = spark.read.parquet(paths["ods_retail"])
-    write_table(build_dim_date(ods), paths["dim_date"], sort_within=["date_key"])
-    write_table(build_dim_product(ods), paths["dim_product"], sort_within=["product_key"])
-    write_table(build_dim_customer(ods), paths["dim_customer"], sort_within=["customer_key"])
+    run_concurrently({
+        "dim_date": lambda: write_table(build_dim_date(ods), paths["dim_date"],
+                                        sort_within=["date_key"]),
+        "dim_product": lambda: write_table(build_dim_product(ods), paths["dim_product"],
+                                           sort_within=["product_key"]),
+        "dim_customer": lambda: write_table(build_dim_customer(ods), paths["dim_customer"],
+                                            sort_within=["customer_key"]),
+    })
     write_table(build_fact_sales(ods, spark.read.parquet(paths["dim_product"]),
                                  spark.read.parquet(paths["dim_customer"])),
                 paths["fact_sales"])

@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.shopfloor.output.dir"
+T = TypeVar("T")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -65,3 +69,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def run_concurrently(actions: dict[str, Callable[[], T]], max_workers: int = 8) -> dict[str, T]:
+    """Run independent Spark actions (each a separate job) at the same time.
+
+    Each action is submitted from its own thread, so the scheduler can run
+    the jobs' tasks side by side instead of leaving cores idle between
+    small jobs.  Results come back by name; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+        return {name: f.result() for name, f in futures.items()}
