@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions import percent
-from shopfloor.operators.approx import (approx_ntile, estimate, exact_small_counts,
-                                        sketch, union_estimate)
+from shopfloor.operators.approx import (EXACT_BELOW, approx_ntile, estimate,
+                                        exact_small_counts, sketch, union_estimate)
 from shopfloor.operators.topk import desc_then_keys, top_k
 from shopfloor.plans.warehouse import SEGMENT_TILES, segment_of
 from shopfloor.sources import tables
@@ -55,8 +55,12 @@ def approx_country_concentration(star: tables.Star, limit: int = 20) -> DataFram
     shared = per_country.crossJoin(F.broadcast(grand)).withColumn(
         "pct_of_total_revenue", percent(F.col("total_revenue"), F.col("_grand")))
     top = top_k(shared, limit, desc_then_keys("total_revenue", ["country"]))
-    lines = star.fact.select("customer_key", "invoice").join(
-        star.dim_customer.select("customer_key", "customer_id", "country"), "customer_key")
+    # Exact recount input: only the customers of countries whose estimate is
+    # small, and only their fact rows.
+    small = top.where(F.least("num_customers", "num_orders") < EXACT_BELOW).select("country")
+    customers = star.dim_customer.select("customer_key", "customer_id", "country") \
+        .join(small, "country", "left_semi")
+    lines = star.fact.select("customer_key", "invoice").join(customers, "customer_key")
     exact = exact_small_counts(top, lines, ["country"],
                                {"num_customers": "customer_id", "num_orders": "invoice"})
     return exact.select("country", "num_customers", "num_orders", "total_revenue",
