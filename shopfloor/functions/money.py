@@ -19,6 +19,11 @@ def line_revenue(quantity, price) -> Column:
     return F.round(exact, 2).cast("decimal(18,2)")
 
 
+def money_sum(col) -> Column:
+    """Sum of money values as ``decimal(28,2)``, also when summing sums."""
+    return F.sum(as_col(col)).cast("decimal(28,2)")
+
+
 def percent(num, den, digits: int = 2, scale: int = 2) -> Column:
     """100 × num / den, rounded half-up (away from zero) to ``digits`` places.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.functions import is_cancelled, month_name, percent, shift_months
+from shopfloor.functions import is_cancelled, money_sum, month_name, percent, shift_months
 from shopfloor.operators.ranking import add_cumulative_desc
 from shopfloor.operators.topk import desc_then_keys, top_k
 from shopfloor.sources import tables
@@ -41,7 +41,7 @@ def sku_revenue(star: tables.Star, by: list[str]) -> DataFrame:
     per_key = (star.fact.where(F.col("product_key").isNotNull())
                .groupBy("product_key").agg(F.sum("revenue").alias("_rev")))
     joined = per_key.join(product_dim(star), "product_key")
-    return joined.groupBy(*by).agg(F.sum("_rev").alias("total_revenue"))
+    return joined.groupBy(*by).agg(money_sum("_rev").alias("total_revenue"))
 
 
 def abc_classes(skus: DataFrame, a: float = 80, b: float = 95) -> DataFrame:
@@ -119,7 +119,7 @@ def country_concentration(star: tables.Star, limit: int = 20) -> DataFrame:
     per_country = joined.groupBy("country").agg(
         F.count_distinct("customer_id").alias("num_customers"),
         F.count_distinct("invoice").alias("num_orders"),
-        F.sum("_rev").alias("total_revenue"))
+        money_sum("_rev").alias("total_revenue"))
     return with_share_and_top(per_country, limit)
 
 

@@ -46,7 +46,7 @@ def approx_country_concentration(star: tables.Star, limit: int = 20) -> DataFram
     joined = per_cust.join(star.dim_customer.select("customer_key", "customer_id", "country"),
                            "customer_key")
     per_country = joined.groupBy("country").agg(
-        F.sum("_rev").alias("total_revenue"),
+        F.sum("_rev").cast("decimal(28,2)").alias("total_revenue"),
         union_estimate("_si").alias("num_orders"),
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 14)).cast("long")
         .alias("num_customers"))

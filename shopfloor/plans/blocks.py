@@ -67,7 +67,8 @@ def spend_deciles(fact: DataFrame, tiles: int = SEGMENT_TILES) -> DataFrame:
 def product_running_total(fact: DataFrame) -> DataFrame:
     per = (fact.where(F.col("product_key").isNotNull()).groupBy("product_key")
            .agg(F.sum("revenue").alias("revenue")))
-    return add_cumulative_desc(per, "revenue", "cumulative_revenue")
+    return add_cumulative_desc(per, "revenue", "cumulative_revenue") \
+        .withColumn("cumulative_revenue", F.col("cumulative_revenue").cast("decimal(28,2)"))
 
 
 def customer_share(fact: DataFrame) -> DataFrame:

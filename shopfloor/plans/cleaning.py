@@ -22,6 +22,9 @@ OUTCOMES = REJECT_REASONS + ["kept_no_date", "kept"]
 
 CLEAN_COLUMNS = ["invoice", "stock_code", "description", "quantity", "price",
                  "customer_id", "country", "invoice_date", "revenue"]
+# The stored table of cleaned lines keeps the staging column order.
+STORED_COLUMNS = ["invoice", "stock_code", "description", "quantity", "invoice_date",
+                  "price", "customer_id", "country", "revenue"]
 
 
 def is_clean() -> Column:
@@ -109,7 +112,7 @@ def table_refresh_job(spark: SparkSession, root: str, out: str | None = None) ->
     same rows, with nothing doubled and nothing left from earlier contents.
     """
     out = out or output_root(spark, "table_refresh")
-    ods = clean_sales(tables.read(spark, root, tables.RAW_LINES))
+    ods = clean_sales(tables.read(spark, root, tables.RAW_LINES)).select(*STORED_COLUMNS)
     for _ in range(2):
         write_table(ods, out)
     return spark.read.parquet(out)
@@ -117,21 +120,21 @@ def table_refresh_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 # --- reference SQL (DuckDB) -------------------------------------------------
 
-_DUCK_PARSE_DATE = ("CASE WHEN regexp_matches({0}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+DUCK_PARSE_DATE = ("CASE WHEN regexp_matches({0}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
                     "THEN TRY_CAST(substr({0}, 1, 10) AS DATE) END")
-_DUCK_CANCELLED = "(substr(invoice, 1, 1) IN ('C', 'c'))"
-_DUCK_CLEAN = (f"invoice IS NOT NULL AND NOT {_DUCK_CANCELLED} AND customer_id IS NOT NULL "
+DUCK_CANCELLED = "(substr(invoice, 1, 1) IN ('C', 'c'))"
+DUCK_CLEAN_FILTER = (f"invoice IS NOT NULL AND NOT {DUCK_CANCELLED} AND customer_id IS NOT NULL "
                "AND quantity > 0 AND price > 0")
 
 CLEAN_SALES_SQL = f"""
 SELECT invoice, stock_code, description, quantity, price, customer_id, country,
-       {_DUCK_PARSE_DATE.format('invoice_date')} AS invoice_date,
+       {DUCK_PARSE_DATE.format('invoice_date')} AS invoice_date,
        CAST(round(quantity * price, 2) AS DECIMAL(18,2)) AS revenue
-FROM retail_lines WHERE {_DUCK_CLEAN}
+FROM retail_lines WHERE {DUCK_CLEAN_FILTER}
 """
 
 _DUCK_REASON = f"""CASE WHEN invoice IS NULL THEN 'no_invoice'
-     WHEN {_DUCK_CANCELLED} THEN 'cancelled'
+     WHEN {DUCK_CANCELLED} THEN 'cancelled'
      WHEN customer_id IS NULL THEN 'no_customer'
      WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity'
      WHEN price IS NULL OR price <= 0 THEN 'bad_price' END"""
@@ -146,7 +149,7 @@ SELECT * FROM (
 STAGING_QUALITY_REPORT_SQL = f"""
 WITH o AS (
   SELECT coalesce({_DUCK_REASON},
-                  CASE WHEN {_DUCK_PARSE_DATE.format('invoice_date')} IS NULL
+                  CASE WHEN {DUCK_PARSE_DATE.format('invoice_date')} IS NULL
                        THEN 'kept_no_date' ELSE 'kept' END) AS outcome
   FROM retail_lines),
 k(outcome) AS (VALUES ('no_invoice'), ('cancelled'), ('no_customer'), ('bad_quantity'),
@@ -155,4 +158,8 @@ SELECT k.outcome, CAST(count(o.outcome) AS BIGINT) AS line_count
 FROM k LEFT JOIN o ON o.outcome = k.outcome GROUP BY k.outcome
 """
 
-TABLE_REFRESH_SQL = CLEAN_SALES_SQL
+TABLE_REFRESH_SQL = f"""
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
+       revenue
+FROM ({CLEAN_SALES_SQL})
+"""

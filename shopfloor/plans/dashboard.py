@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.functions import is_cancelled, month_name, percent
+from shopfloor.functions import is_cancelled, money_sum, month_name, percent
 from shopfloor.operators.topk import desc_then_keys, top_k, top_k_per_group
 from shopfloor.plans.analyses import (CLASS_A, CLASS_B, CLASS_C, abc_classes,
                                       duck_percent, product_dim, sku_revenue)
@@ -72,7 +72,7 @@ def _revenue_by(star: tables.Star, attr: str, by_year: bool) -> DataFrame:
         joined = _per_key(star.fact, "customer_key", by_year).join(star.dim_customer,
                                                                     "customer_key")
     groups = (["year"] if by_year else []) + [attr]
-    return joined.groupBy(*groups).agg(F.sum("_rev").alias("revenue"))
+    return joined.groupBy(*groups).agg(money_sum("_rev").alias("revenue"))
 
 
 def _top(per: DataFrame, attr: str, k: int, by_year: bool) -> DataFrame:
@@ -108,7 +108,7 @@ def segment_revenue(star: tables.Star, by_year: bool = False) -> DataFrame:
         star.dim_customer.select("customer_key", "customer_id", "customer_segment"),
         "customer_key")
     groups = (["year"] if by_year else []) + ["customer_segment"]
-    per = joined.groupBy(*groups).agg(F.sum("_rev").alias("revenue"),
+    per = joined.groupBy(*groups).agg(money_sum("_rev").alias("revenue"),
                                       F.count_distinct("customer_id").alias("num_customers"))
     order = (["year"] if by_year else []) + [F.col("revenue").desc(),
                                              F.col("customer_segment").asc_nulls_last()]
@@ -120,7 +120,7 @@ def abc_summary(star: tables.Star) -> DataFrame:
     SKU); only classes with a SKU appear, in class order."""
     classed = abc_classes(sku_revenue(star, ["stock_code"]))
     return (classed.groupBy("abc_class")
-            .agg(F.count(F.lit(1)).alias("sku_count"), F.sum("total_revenue").alias("revenue"))
+            .agg(F.count(F.lit(1)).alias("sku_count"), money_sum("total_revenue").alias("revenue"))
             .orderBy("abc_class"))
 
 
