@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import is_cancelled, line_revenue, parse_date
 from shopfloor.sources import tables
-from shopfloor.sources.storage import output_root, write_table
+from shopfloor.sources.storage import output_root, report_count, write_table
 
 # Reject reasons, in the order the rules are tested.
 REJECT_REASONS = ["no_invoice", "cancelled", "no_customer", "bad_quantity", "bad_price"]
@@ -91,7 +91,9 @@ def clean_sales_job(spark: SparkSession, root: str, out: str | None = None) -> D
     (replacing an earlier table) and return the stored table."""
     out = out or output_root(spark, "ods_retail")
     write_table(clean_sales(tables.read(spark, root, tables.RAW_LINES)), out)
-    return spark.read.parquet(out)
+    stored = spark.read.parquet(out)
+    report_count(stored, "ods_retail")
+    return stored
 
 
 def clean_sales_rejects_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

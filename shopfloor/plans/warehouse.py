@@ -22,6 +22,9 @@ from shopfloor.sources import tables
 from shopfloor.sources.storage import output_root, run_concurrently, write_table
 
 SEGMENT_TILES = 10
+# Pointer to the complete snapshot readers should use.
+CURRENT = "_current_snapshot"
+STAR_TABLES = ["ods_retail", "dim_date", "dim_product", "dim_customer", "fact_sales"]
 MID_TILE = 6
 HIGH_TILE = 9
 
@@ -131,8 +134,7 @@ def store_star(stg: DataFrame, root: str) -> dict[str, str]:
     """
     spark = stg.sparkSession
     snap = f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
-    paths = {name: f"{snap}/{name}" for name in
-             ["ods_retail", "dim_date", "dim_product", "dim_customer", "fact_sales"]}
+    paths = {name: f"{snap}/{name}" for name in STAR_TABLES}
     write_table(cleaning.clean_sales(stg), paths["ods_retail"])
     ods = spark.read.parquet(paths["ods_retail"])
     run_concurrently({
@@ -146,9 +148,18 @@ def store_star(stg: DataFrame, root: str) -> dict[str, str]:
     write_table(build_fact_sales(ods, spark.read.parquet(paths["dim_product"]),
                                  spark.read.parquet(paths["dim_customer"])),
                 paths["fact_sales"])
+    # Readers switch to the new snapshot in one step, once it is complete.
+    spark.createDataFrame([(snap,)], "snapshot string").coalesce(1) \
+        .write.mode("overwrite").json(f"{root.rstrip('/')}/{CURRENT}")
     return paths
 
 
+def load_current_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of the snapshot that ``root`` currently points to."""
+    snap = spark.read.json(f"{root.rstrip('/')}/{CURRENT}").first()["snapshot"]
+    return {name: spark.read.parquet(f"{snap}/{name}") for name in STAR_TABLES}
+
+
 def build_warehouse(stg: DataFrame, root: str) -> DataFrame:
     """Full refresh (see ``store_star``), then the row counts of staging and
     the five stored tables."""

@@ -8,6 +8,7 @@ fresh folder inside that shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.shopfloor.output.dir"
 T = TypeVar("T")
+log = logging.getLogger("shopfloor")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -71,6 +73,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def report_count(df: DataFrame, name: str) -> int:
+    """Log and return the row count of a stored table (a load check)."""
+    n = df.count()
+    log.info("%s: %d rows", name, n)
+    return n
+
+
 def run_concurrently(actions: dict[str, Callable[[], T]], max_workers: int = 8) -> dict[str, T]:
     """Run independent Spark actions (each a separate job) at the same time.
 

@@ -135,3 +135,16 @@ def test_empty_staging(spark):
     kpi = dashboard.kpi_totals(empty.select(F.lit(None).cast("decimal(18,2)").alias("revenue"),
                                             "invoice", F.col("customer_id").alias("customer_key")))
     assert tuple(kpi.first()) == (None, 0, 0)
+
+
+def test_rebuild_gives_same_tables_and_moves_pointer(spark, stg, tmp_path):
+    root = str(tmp_path / "wh")
+    first = warehouse.store_star(stg, root)
+    first_rows = {n: sorted(map(repr, spark.read.parquet(p).collect())) for n, p in first.items()}
+    second = warehouse.store_star(stg, root)
+    current = warehouse.load_current_star(spark, root)
+    assert first["fact_sales"] != second["fact_sales"]
+    for name, df in current.items():
+        assert sorted(map(repr, df.collect())) == first_rows[name]
+    assert current["fact_sales"].inputFiles()[0].startswith(
+        "file:" + second["fact_sales"]) or second["fact_sales"] in current["fact_sales"].inputFiles()[0]
