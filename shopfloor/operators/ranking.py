@@ -139,6 +139,15 @@ def add_cumulative_desc(df: DataFrame, measure: str, name: str) -> DataFrame:
     return df.join(cumulative, df[measure] == cumulative["_sf_m"], "left").drop("_sf_m")
 
 
+def add_cumulative_desc_bounded(df: DataFrame, measure: str, name: str) -> DataFrame:
+    """``add_cumulative_desc`` for a table known to stay small (a proven
+    row bound, e.g. one row per product of a capped dimension): a plain
+    RANGE window, evaluated in one task."""
+    w = Window.orderBy(F.col(measure).desc()) \
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(name, F.when(F.col(measure).isNotNull(), F.sum(measure).over(w)))
+
+
 def add_share(df: DataFrame, measure: str, name: str, digits: int = 2,
               total: Column | None = None) -> DataFrame:
     """Add ``name`` = 100 × measure / (sum of measure over all rows), rounded

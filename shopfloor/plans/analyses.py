@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions import is_cancelled, money_sum, month_name, percent, shift_months
-from shopfloor.operators.ranking import add_cumulative_desc
+from shopfloor.operators.ranking import add_cumulative_desc, add_cumulative_desc_bounded
 from shopfloor.operators.topk import desc_then_keys, top_k
 from shopfloor.sources import tables
 from shopfloor.sources.storage import output_root, run_concurrently, write_table
@@ -44,14 +44,18 @@ def sku_revenue(star: tables.Star, by: list[str]) -> DataFrame:
     return joined.groupBy(*by).agg(money_sum("_rev").alias("total_revenue"))
 
 
-def abc_classes(skus: DataFrame, a: float = 80, b: float = 95) -> DataFrame:
+def abc_classes(skus: DataFrame, a: float = 80, b: float = 95,
+                bounded: bool = False) -> DataFrame:
     """Add grand-total shares and the ABC class to per-SKU revenue.
 
     ``cumulative_pct`` covers every SKU whose revenue is at least this one's
     (ties share it), and the class uses that rounded share, so the SKU that
-    crosses ``a`` is already class B.
+    crosses ``a`` is already class B.  ``bounded`` says the SKU table has a
+    proven small size (SKUs of the capped stored product dimension), so a
+    one-task window is cheaper than the distributed running total.
     """
-    cum = add_cumulative_desc(skus, "total_revenue", "_cum")
+    cumulative = add_cumulative_desc_bounded if bounded else add_cumulative_desc
+    cum = cumulative(skus, "total_revenue", "_cum")
     grand = skus.agg(F.sum("total_revenue").alias("_grand"))
     # One-row table of the grand total.
     out = cum.crossJoin(F.broadcast(grand))
@@ -66,7 +70,8 @@ def abc_classes(skus: DataFrame, a: float = 80, b: float = 95) -> DataFrame:
 def abc_analysis(star: tables.Star, a: float = 80, b: float = 95, limit: int = 50) -> DataFrame:
     """Pareto ranking: the ``limit`` SKUs with the most revenue, with share,
     cumulative share and class computed over all SKUs."""
-    classed = abc_classes(sku_revenue(star, ["stock_code", "description"]), a, b)
+    classed = abc_classes(sku_revenue(star, ["stock_code", "description"]), a, b,
+                          bounded=star.bounded_products)
     top = top_k(classed, limit, desc_then_keys("total_revenue", ["stock_code", "description"]))
     return top.select("stock_code", "description", "total_revenue", "pct_of_total",
                       "cumulative_pct", "abc_class")

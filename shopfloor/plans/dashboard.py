@@ -118,7 +118,7 @@ def segment_revenue(star: tables.Star, by_year: bool = False) -> DataFrame:
 def abc_summary(star: tables.Star) -> DataFrame:
     """SKU count and revenue per ABC class over all SKUs (null code is one
     SKU); only classes with a SKU appear, in class order."""
-    classed = abc_classes(sku_revenue(star, ["stock_code"]))
+    classed = abc_classes(sku_revenue(star, ["stock_code"]), bounded=star.bounded_products)
     return (classed.groupBy("abc_class")
             .agg(F.count(F.lit(1)).alias("sku_count"), money_sum("total_revenue").alias("revenue"))
             .orderBy("abc_class"))
