@@ -3,7 +3,6 @@ import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 import random
 
-from pyspark.sql import functions as F
 
 from shopfloor.functions import (is_cancelled, keyword_category, line_revenue, parse_date,
                                  percent, shift_months, week_number)
