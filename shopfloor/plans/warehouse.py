@@ -53,13 +53,16 @@ def build_dim_product(ods: DataFrame, rules=CATEGORY_RULES) -> DataFrame:
                         keyword_category("description", rules).alias("category_bucket"))
 
 
-def segment_of(tile) -> F.Column:
+def segment_of(tile, mid: int = MID_TILE, high: int = HIGH_TILE) -> F.Column:
+    """Segment label of a spend tile: ``high`` and above is High Value,
+    ``mid`` and above Mid Value, the rest Low Value."""
     tile = F.col(tile) if isinstance(tile, str) else tile
-    return (F.when(tile >= HIGH_TILE, "High Value")
-            .when(tile >= MID_TILE, "Mid Value").otherwise("Low Value"))
+    return (F.when(tile >= high, "High Value")
+            .when(tile >= mid, "Mid Value").otherwise("Low Value"))
 
 
-def build_dim_customer(ods: DataFrame) -> DataFrame:
+def build_dim_customer(ods: DataFrame, tiles: int = SEGMENT_TILES, mid: int = MID_TILE,
+                       high: int = HIGH_TILE) -> DataFrame:
     """One row per customer: key 1..N by customer id, main country (most
     lines; null can win; ties to the smallest) and a segment from the
     customer's lifetime-spend decile (ties in spend broken by customer id)."""
@@ -67,9 +70,9 @@ def build_dim_customer(ods: DataFrame) -> DataFrame:
     country = most_frequent(ods, ["customer_id"], "country")
     customers = spend.join(country, "customer_id")
     keyed = add_row_number(customers, ["customer_id"], "customer_key")
-    tiled = add_ntile(keyed, ["spend", "customer_id"], SEGMENT_TILES, "tile")
+    tiled = add_ntile(keyed, ["spend", "customer_id"], tiles, "tile")
     return tiled.select("customer_key", "customer_id", "country",
-                        segment_of("tile").alias("customer_segment"))
+                        segment_of("tile", mid, high).alias("customer_segment"))
 
 
 def build_fact_sales(ods: DataFrame, dim_product: DataFrame,
