@@ -48,8 +48,7 @@ def approx_country_concentration(star: tables.Star, limit: int = 20) -> DataFram
     per_country = joined.groupBy("country").agg(
         F.sum("_rev").cast("decimal(28,2)").alias("total_revenue"),
         union_estimate("_si").alias("num_orders"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 14)).cast("long")
-        .alias("num_customers"))
+        F.hll_sketch_estimate(sketch("customer_id")).cast("long").alias("num_customers"))
     grand = per_country.agg(F.sum("total_revenue").alias("_grand"))
     # One-row table of the grand total.
     shared = per_country.crossJoin(F.broadcast(grand)).withColumn(

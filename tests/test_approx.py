@@ -1,4 +1,5 @@
 """Approximate reports stay within their stated error of the exact ones."""
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopfloor.plans import analyses, approx, blocks, dashboard
@@ -38,9 +39,8 @@ def test_customer_segments_err_only_near_boundaries(spark):
     fact = tables.read(spark, data_dir("sf0.01"), tables.FACT)
     exact = blocks.spend_deciles(fact)
     n = exact.count()
-    ranked = exact.withColumn("i", F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("total_spend",
-                                                                      "customer_key")))
+    ranked = exact.withColumn("i", F.row_number().over(Window.orderBy("total_spend",
+                                                                       "customer_key")))
     got = {r.customer_key: r.decile for r in approx.approx_customer_segments(fact).collect()}
     ends = [r.i for r in ranked.groupBy("decile").agg(F.max("i").alias("i")).collect()]
     for r in ranked.collect():
