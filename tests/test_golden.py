@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.plans import analyses, cleaning, dashboard, warehouse
 from shopfloor.sources import tables
+from tests.conftest import data_dir
 
 STG_SCHEMA = ("invoice string, stock_code string, description string, quantity bigint, "
               "invoice_date string, price decimal(12,3), customer_id bigint, country string")
@@ -148,3 +149,16 @@ def test_rebuild_gives_same_tables_and_moves_pointer(spark, stg, tmp_path):
         assert sorted(map(repr, df.collect())) == first_rows[name]
     assert current["fact_sales"].inputFiles()[0].startswith(
         "file:" + second["fact_sales"]) or second["fact_sales"] in current["fact_sales"].inputFiles()[0]
+
+
+def test_refresh_replaces_a_partitioned_table(spark, tmp_path):
+    out = str(tmp_path / "ods")
+    # A stale, differently shaped and partitioned table left at the location.
+    spark.createDataFrame([(1, "x"), (2, "y")], "a int, part string") \
+        .write.partitionBy("part").parquet(out)
+    root = data_dir("sf0.001")
+    stored = cleaning.table_refresh_job(spark, root, out=out)
+    want = cleaning.clean_sales(tables.read(spark, root, tables.RAW_LINES)) \
+        .select(*cleaning.STORED_COLUMNS)
+    assert stored.columns == cleaning.STORED_COLUMNS
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, want.collect()))
