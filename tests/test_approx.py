@@ -49,3 +49,31 @@ def test_customer_segments_err_only_near_boundaries(spark):
     by_spend = sorted((r.total_spend, r.customer_key) for r in ranked.collect())
     deciles = [got[k] for _, k in by_spend]
     assert deciles == sorted(deciles)
+
+
+def test_customer_segments_with_a_hot_spend_value(spark):
+    import random
+    from decimal import Decimal
+    rnd = random.Random(5)
+    # Invented sales: a third of the customers spend exactly the same amount.
+    rows = []
+    for key in range(1, 3001):
+        if key % 3 == 0:
+            rows.append((key, Decimal("50.00")))
+        else:
+            rows.append((key, Decimal(rnd.randint(1, 10000)) / 100))
+    fact = spark.createDataFrame(rows, "customer_key long, revenue decimal(18,2)")
+    exact = blocks.spend_deciles(fact)
+    n = exact.count()
+    ranked = exact.withColumn("i", F.row_number().over(Window.orderBy("total_spend",
+                                                                       "customer_key")))
+    ends = [r.i for r in ranked.groupBy("decile").agg(F.max("i").alias("i")).collect()]
+    got = {r.customer_key: r.decile for r in approx.approx_customer_segments(fact).collect()}
+    wrong = 0
+    for r in ranked.collect():
+        if got[r.customer_key] != r.decile:
+            wrong += 1
+            assert min(abs(r.i - e) for e in ends) <= 0.01 * n
+    order = sorted(ranked.collect(), key=lambda r: (r.total_spend, r.customer_key))
+    deciles = [got[r.customer_key] for r in order]
+    assert deciles == sorted(deciles)
