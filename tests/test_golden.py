@@ -162,3 +162,15 @@ def test_refresh_replaces_a_partitioned_table(spark, tmp_path):
         .select(*cleaning.STORED_COLUMNS)
     assert stored.columns == cleaning.STORED_COLUMNS
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_dashboard_export_writes_nulls(spark, star, stg, tmp_path):
+    s, _ = star
+    out = str(tmp_path / "dash")
+    counts = {r.dataset: r.row_count for r in dashboard.export_dashboard(s, stg, out).collect()}
+    assert set(counts) == set(dashboard.DATASETS)
+    assert counts["kpi_totals"] == 1 and counts["abc_summary"] == 3
+    lines = [r.value for r in spark.read.text(f"{out}/top_products").collect()]
+    assert any('"description":null' in line for line in lines)
+    again = {r.dataset: r.row_count for r in dashboard.export_dashboard(s, stg, out).collect()}
+    assert again == counts

@@ -37,3 +37,14 @@ def test_year_slice_prunes_at_scan(spark):
     plan = _plan(df)
     assert "GreaterThanOrEqual(date_key,2022-01-01)" in plan
     assert "ReadSchema: struct<date_key:date,revenue:decimal(18,2)>" in plan
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    from shopfloor.operators.ranking import most_frequent
+    lines = tables.read(spark, data_dir("sf0.001"), tables.RAW_LINES)
+    for df in [most_frequent(lines, ["stock_code"], "description"),
+               analyses.cancellation_by_product(lines)]:
+        plan = _plan(df)
+        first_exchange = plan.rfind("Exchange hashpartitioning")
+        assert first_exchange > 0
+        assert "HashAggregate" in plan[first_exchange:] and "partial_count" in plan[first_exchange:]
