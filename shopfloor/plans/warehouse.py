@@ -148,9 +148,11 @@ def store_star(stg: DataFrame, root: str) -> dict[str, str]:
         "dim_customer": lambda: write_table(build_dim_customer(ods), paths["dim_customer"],
                                             sort_within=["customer_key"]),
     })
+    # Sorting each task's output by date keeps Parquet min/max statistics
+    # tight, so date-range slices skip row groups.
     write_table(build_fact_sales(ods, spark.read.parquet(paths["dim_product"]),
                                  spark.read.parquet(paths["dim_customer"])),
-                paths["fact_sales"])
+                paths["fact_sales"], sort_within=["date_key"])
     # Readers switch to the new snapshot in one step, once it is complete.
     spark.createDataFrame([(snap,)], "snapshot string").coalesce(1) \
         .write.mode("overwrite").json(f"{root.rstrip('/')}/{CURRENT}")
