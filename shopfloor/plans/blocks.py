@@ -87,6 +87,7 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancellation_flag_job(spark, root):
+    """Each distinct raw invoice number with its cancellation flag."""
     return cancellation_flags(_raw(spark, root))
 
 
@@ -111,6 +112,7 @@ def most_frequent_job(spark, root):
 
 
 def surrogate_keys_job(spark, root):
+    """Gapless keys 1..N for the distinct raw stock codes."""
     return stock_code_keys(_raw(spark, root))
 
 
@@ -119,10 +121,12 @@ def spend_deciles_job(spark, root):
 
 
 def running_total_job(spark, root):
+    """Descending running total of revenue per product key; ties share it."""
     return product_running_total(_fact(spark, root))
 
 
 def share_of_total_job(spark, root):
+    """Each customer key's revenue and rounded share of all revenue."""
     return customer_share(_fact(spark, root))
 
 

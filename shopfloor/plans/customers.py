@@ -40,6 +40,7 @@ def customer_rfm(fact: DataFrame, scores: int = SCORES) -> DataFrame:
 
 
 def customer_rfm_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary scores (1-5) per customer key."""
     return customer_rfm(tables.read(spark, root, tables.FACT))
 
 

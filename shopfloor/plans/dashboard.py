@@ -265,6 +265,7 @@ def monthly_revenue_job(spark, root):
 
 
 def monthly_revenue_for_year_job(spark, root, year: int = 2022):
+    """One year's monthly revenue (default 2022)."""
     return monthly_revenue(tables.read(spark, root, tables.FACT), year=year)
 
 
@@ -301,18 +302,22 @@ def yearly_kpis_job(spark, root):
 
 
 def top_products_by_year_job(spark, root):
+    """Top ten product descriptions by revenue within each year."""
     return top_products(_star(spark, root), by_year=True)
 
 
 def top_countries_by_year_job(spark, root):
+    """Top ten customer countries by revenue within each year."""
     return top_countries(_star(spark, root), by_year=True)
 
 
 def category_revenue_by_year_job(spark, root):
+    """Revenue per stored product category within each year."""
     return category_revenue(_star(spark, root), by_year=True)
 
 
 def segment_revenue_by_year_job(spark, root):
+    """Revenue and distinct customers per lifetime segment within each year."""
     return segment_revenue(_star(spark, root), by_year=True)
 
 
@@ -327,6 +332,7 @@ def star_query_job(spark, root, by=("category_bucket", "country"), year: int = 2
 
 
 def dashboard_export_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the dashboard datasets as JSON folders; return their row counts."""
     out = out or output_root(spark, "dashboard")
     counts = export_dashboard(_star(spark, root), tables.read(spark, root, tables.RAW_LINES), out)
     return spark.createDataFrame(counts.collect(), counts.schema)

@@ -72,6 +72,7 @@ def end_to_end_refresh_job(spark: SparkSession, root: str, out: str | None = Non
 
 
 def sql_over_views_job(spark: SparkSession, root: str, sql: str = EXAMPLE_SQL) -> DataFrame:
+    """Register the stored tables as views and run an ad-hoc SQL query."""
     return run_sql(spark, root, sql)
 
 

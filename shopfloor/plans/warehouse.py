@@ -188,14 +188,17 @@ def _store(spark: SparkSession, df: DataFrame, name: str, out: str | None,
 
 
 def dim_date_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build and store the calendar dimension from the raw lines."""
     return _store(spark, build_dim_date(_ods(spark, root)), "dim_date", out, "date_key")
 
 
 def dim_product_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build and store the product dimension from the raw lines."""
     return _store(spark, build_dim_product(_ods(spark, root)), "dim_product", out, "product_key")
 
 
 def dim_customer_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build and store the customer dimension from the raw lines."""
     return _store(spark, build_dim_customer(_ods(spark, root)), "dim_customer", out,
                   "customer_key")
 
@@ -216,6 +219,7 @@ def build_warehouse_job(spark: SparkSession, root: str, out: str | None = None)
 
 
 def relationship_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate dimension keys and unmatched fact rows of the stored star."""
     star = tables.Star.load(spark, root)
     return check_relationships(star.fact, star.dim_product, star.dim_customer)
 
