@@ -27,26 +27,33 @@ _POS = "_sf_pos"
 
 
 def most_frequent(df: DataFrame, keys: Sequence[str], value: str,
-                  count_name: str | None = None) -> DataFrame:
+                  count_name: str | None = None,
+                  sums: dict[str, str] | None = None) -> DataFrame:
     """For each key, the ``value`` that occurs on the most rows.
 
     Null counts as a value and can win.  Ties go to the smallest value in
     binary order, with null after every non-null value.  Counting happens per
     (key, value) with map-side partial aggregation, so a hot key costs no
     more than its number of distinct values; the winner is then picked with
-    a ``min_by`` aggregate, also partially aggregated.
+    a ``min_by`` aggregate, also partially aggregated.  ``sums`` maps output
+    names to columns summed over all of the key's rows, computed in the same
+    two aggregations.
     """
     keys = list(keys)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_sf_n"))
+    sums = sums or {}
+    counts = df.groupBy(*keys, value).agg(
+        F.count(F.lit(1)).alias("_sf_n"),
+        *[F.sum(col).alias(f"_sf_s_{name}") for name, col in sums.items()])
     order = F.struct((-F.col("_sf_n")).alias("n"), F.col(value).isNull().alias("z"),
                      F.col(value).alias("v"))
     best = counts.groupBy(*keys).agg(
         F.min_by(F.struct(F.col(value).alias("v"), F.col("_sf_n").alias("n")),
-                 order).alias("_sf_best"))
+                 order).alias("_sf_best"),
+        *[F.sum(f"_sf_s_{name}").alias(name) for name in sums])
     cols = [F.col(k) for k in keys] + [F.col("_sf_best.v").alias(value)]
     if count_name:
         cols.append(F.col("_sf_best.n").alias(count_name))
-    return best.select(*cols)
+    return best.select(*cols, *sums)
 
 
 def _tag_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:

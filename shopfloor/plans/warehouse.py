@@ -66,9 +66,8 @@ def build_dim_customer(ods: DataFrame, tiles: int = SEGMENT_TILES, mid: int = MI
     """One row per customer: key 1..N by customer id, main country (most
     lines; null can win; ties to the smallest) and a segment from the
     customer's lifetime-spend decile (ties in spend broken by customer id)."""
-    spend = ods.groupBy("customer_id").agg(F.sum("revenue").alias("spend"))
-    country = most_frequent(ods, ["customer_id"], "country")
-    customers = spend.join(country, "customer_id")
+    # Main country and lifetime spend come from the same two aggregations.
+    customers = most_frequent(ods, ["customer_id"], "country", sums={"spend": "revenue"})
     keyed = add_row_number(customers, ["customer_id"], "customer_key")
     tiled = add_ntile(keyed, ["spend", "customer_id"], tiles, "tile")
     return tiled.select("customer_key", "customer_id", "country",
