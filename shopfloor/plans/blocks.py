@@ -86,46 +86,46 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
     return tables.read(spark, root, tables.FACT)
 
 
-def cancellation_flag_job(spark, root):
+def cancellation_flag_job(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct raw invoice number with its cancellation flag."""
     return cancellation_flags(_raw(spark, root))
 
 
-def parse_date_job(spark, root):
+def parse_date_job(spark: SparkSession, root: str) -> DataFrame:
     return parsed_dates(_raw(spark, root))
 
 
-def shift_months_job(spark, root):
+def shift_months_job(spark: SparkSession, root: str) -> DataFrame:
     return shifted_dates(_fact(spark, root))
 
 
-def week_number_job(spark, root):
+def week_number_job(spark: SparkSession, root: str) -> DataFrame:
     return week_numbers(_fact(spark, root))
 
 
-def keyword_category_job(spark, root):
+def keyword_category_job(spark: SparkSession, root: str) -> DataFrame:
     return description_categories(_raw(spark, root))
 
 
-def most_frequent_job(spark, root):
+def most_frequent_job(spark: SparkSession, root: str) -> DataFrame:
     return usual_descriptions(_raw(spark, root))
 
 
-def surrogate_keys_job(spark, root):
+def surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Gapless keys 1..N for the distinct raw stock codes."""
     return stock_code_keys(_raw(spark, root))
 
 
-def spend_deciles_job(spark, root):
+def spend_deciles_job(spark: SparkSession, root: str) -> DataFrame:
     return spend_deciles(_fact(spark, root))
 
 
-def running_total_job(spark, root):
+def running_total_job(spark: SparkSession, root: str) -> DataFrame:
     """Descending running total of revenue per product key; ties share it."""
     return product_running_total(_fact(spark, root))
 
 
-def share_of_total_job(spark, root):
+def share_of_total_job(spark: SparkSession, root: str) -> DataFrame:
     """Each customer key's revenue and rounded share of all revenue."""
     return customer_share(_fact(spark, root))
 

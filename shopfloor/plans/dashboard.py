@@ -256,77 +256,77 @@ def _star(spark: SparkSession, root: str) -> tables.Star:
     return tables.Star.load(spark, root)
 
 
-def kpi_totals_job(spark, root):
+def kpi_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return kpi_totals(tables.read(spark, root, tables.FACT))
 
 
-def monthly_revenue_job(spark, root):
+def monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_revenue(tables.read(spark, root, tables.FACT))
 
 
-def monthly_revenue_for_year_job(spark, root, year: int = 2022):
+def monthly_revenue_for_year_job(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
     """One year's monthly revenue (default 2022)."""
     return monthly_revenue(tables.read(spark, root, tables.FACT), year=year)
 
 
-def top_products_job(spark, root):
+def top_products_job(spark: SparkSession, root: str) -> DataFrame:
     return top_products(_star(spark, root))
 
 
-def top_countries_job(spark, root):
+def top_countries_job(spark: SparkSession, root: str) -> DataFrame:
     return top_countries(_star(spark, root))
 
 
-def category_revenue_job(spark, root):
+def category_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return category_revenue(_star(spark, root))
 
 
-def segment_revenue_job(spark, root):
+def segment_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return segment_revenue(_star(spark, root))
 
 
-def abc_summary_job(spark, root):
+def abc_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return abc_summary(_star(spark, root))
 
 
-def abc_sku_share_job(spark, root):
+def abc_sku_share_job(spark: SparkSession, root: str) -> DataFrame:
     return abc_sku_share(_star(spark, root))
 
 
-def cancellation_summary_job(spark, root):
+def cancellation_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return cancellation_summary(tables.read(spark, root, tables.RAW_LINES))
 
 
-def yearly_kpis_job(spark, root):
+def yearly_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     return yearly_kpis(tables.read(spark, root, tables.FACT))
 
 
-def top_products_by_year_job(spark, root):
+def top_products_by_year_job(spark: SparkSession, root: str) -> DataFrame:
     """Top ten product descriptions by revenue within each year."""
     return top_products(_star(spark, root), by_year=True)
 
 
-def top_countries_by_year_job(spark, root):
+def top_countries_by_year_job(spark: SparkSession, root: str) -> DataFrame:
     """Top ten customer countries by revenue within each year."""
     return top_countries(_star(spark, root), by_year=True)
 
 
-def category_revenue_by_year_job(spark, root):
+def category_revenue_by_year_job(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per stored product category within each year."""
     return category_revenue(_star(spark, root), by_year=True)
 
 
-def segment_revenue_by_year_job(spark, root):
+def segment_revenue_by_year_job(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and distinct customers per lifetime segment within each year."""
     return segment_revenue(_star(spark, root), by_year=True)
 
 
-def monthly_pivot_job(spark, root):
+def monthly_pivot_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_pivot(tables.read(spark, root, tables.FACT))
 
 
-def star_query_job(spark, root, by=("category_bucket", "country"), year: int = 2022,
-                   top_n: int = 20):
+def star_query_job(spark: SparkSession, root: str, by=("category_bucket", "country"),
+                   year: int = 2022, top_n: int = 20) -> DataFrame:
     """Revenue, orders and customers by category and country for one year."""
     return star_query(_star(spark, root), list(by), year=year, top_n=top_n)
 
