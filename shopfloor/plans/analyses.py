@@ -154,6 +154,23 @@ def cancellation_by_product(stg: DataFrame, min_lines: int = 10, limit: int = 30
                                               ["stock_code", "description"]))
 
 
+def product_return_rate(stg: DataFrame) -> DataFrame:
+    """Per stock code: units sold on clean lines, units given back on
+    cancelled lines (negative quantities), and the returned share of sold
+    units (2 decimals).  Only codes with sold units appear.  Lines are
+    matched per code, not to the invoice a cancellation reverses, which the
+    staging lines do not record."""
+    from shopfloor.plans.cleaning import is_clean
+    flag = is_cancelled("invoice")
+    per_code = (stg.where(F.col("stock_code").isNotNull()).groupBy("stock_code")
+                .agg(F.sum(F.when(is_clean(), F.col("quantity"))).alias("sold_units"),
+                     F.coalesce(F.sum(F.when(flag & (F.col("quantity") < 0), -F.col("quantity"))),
+                                F.lit(0)).alias("returned_units"))
+                .where(F.col("sold_units") > 0))
+    return per_code.withColumn("return_rate_pct",
+                               percent(F.col("returned_units"), F.col("sold_units"), scale=0))
+
+
 # --- jobs -----------------------------------------------------------------
 
 def store_analysis(df: DataFrame, path: str) -> DataFrame:
@@ -204,6 +221,11 @@ def country_concentration_job(spark: SparkSession, root: str,
                    "country_concentration", out)
 
 
+def product_return_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Returned share of sold units per stock code, from the raw lines."""
+    return product_return_rate(tables.read(spark, root, tables.RAW_LINES))
+
+
 def cancellation_by_product_job(spark: SparkSession, root: str,
                                 out: str | None = None) -> DataFrame:
     stg = tables.read(spark, root, tables.RAW_LINES)
@@ -284,6 +306,19 @@ SELECT country, num_customers, num_orders, total_revenue,
 FROM g ORDER BY total_revenue DESC, country ASC NULLS LAST LIMIT 20
 """
 
+PRODUCT_RETURN_RATE_SQL = f"""
+WITH g AS (
+  SELECT stock_code,
+         CAST(sum(quantity) FILTER (WHERE invoice IS NOT NULL
+              AND substr(invoice, 1, 1) NOT IN ('C', 'c') AND customer_id IS NOT NULL
+              AND quantity > 0 AND price > 0) AS BIGINT) AS sold_units,
+         CAST(coalesce(sum(-quantity) FILTER (WHERE substr(invoice, 1, 1) IN ('C', 'c')
+              AND quantity < 0), 0) AS BIGINT) AS returned_units
+  FROM retail_lines WHERE stock_code IS NOT NULL GROUP BY 1)
+SELECT *, {duck_percent('returned_units', 'sold_units', scale=0)} AS return_rate_pct
+FROM g WHERE sold_units > 0
+"""
+
 CANCELLATION_BY_PRODUCT_SQL = f"""
 WITH g AS (
   SELECT stock_code, description, CAST(count(*) AS BIGINT) AS total_lines,
