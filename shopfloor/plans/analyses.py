@@ -82,8 +82,8 @@ def slow_movers(star: tables.Star, months: int = 6, limit: int = 30) -> DataFram
     start: ``months`` before the latest sale date, with day overflow rolling
     forward.  Products with no sale in the window do not appear."""
     fact = star.fact
-    latest = fact.select(F.max("date_key")).scalar()
-    start = shift_months(latest, -months)
+    # One scalar subquery: the window start computed from the latest date.
+    start = fact.select(shift_months(F.max("date_key"), -months)).scalar()
     recent = fact.where(F.col("date_key") >= start)
     joined = recent.join(product_dim(star), "product_key")
     per_sku = (joined.groupBy("stock_code", "description", "category_bucket")
