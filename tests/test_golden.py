@@ -174,3 +174,20 @@ def test_dashboard_export_writes_nulls(spark, star, stg, tmp_path):
     assert any('"description":null' in line for line in lines)
     again = {r.dataset: r.row_count for r in dashboard.export_dashboard(s, stg, out).collect()}
     assert again == counts
+
+
+def test_empty_staging_builds_an_empty_star(spark, tmp_path):
+    empty = spark.createDataFrame([], STG_SCHEMA)
+    counts = {r.table_name: r.row_count
+              for r in warehouse.build_warehouse(empty, str(tmp_path)).collect()}
+    assert counts == {"stg_retail": 0, "ods_retail": 0, "dim_date": 0, "dim_product": 0,
+                      "dim_customer": 0, "fact_sales": 0}
+    star = warehouse.load_current_star(spark, str(tmp_path))
+    s = tables.Star(star["fact_sales"], star["dim_product"], star["dim_customer"],
+                    bounded_products=False)
+    assert analyses.abc_analysis(s).count() == 0
+    assert analyses.slow_movers(s).count() == 0
+    assert analyses.country_concentration(s).count() == 0
+    assert analyses.monthly_seasonality(s.fact).count() == 0
+    assert dashboard.abc_summary(s).count() == 0
+    assert tuple(dashboard.kpi_totals(s.fact).first()) == (None, 0, 0)
