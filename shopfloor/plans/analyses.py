@@ -34,13 +34,29 @@ def product_dim(star: tables.Star) -> DataFrame:
     return F.broadcast(star.dim_product) if star.bounded_products else star.dim_product
 
 
+def year_key_revenue(fact: DataFrame, key: str) -> DataFrame:
+    """Revenue per (year of sale, ``key``) over rows with a key; the year is
+    null for undated sales.  Small, and the start of most reports."""
+    return (fact.where(F.col(key).isNotNull())
+            .groupBy(F.year("date_key").alias("year"), key)
+            .agg(F.sum("revenue").alias("_rev")))
+
+
+def key_revenue(star: tables.Star, key: str) -> DataFrame:
+    """Revenue per ``key`` over rows with a key, from the star's shared
+    per-(year, key) aggregate when it has one."""
+    shared = star.shared.get(key)
+    if shared is not None:
+        return shared.groupBy(key).agg(F.sum("_rev").alias("_rev"))
+    return star.fact.where(F.col(key).isNotNull()).groupBy(key) \
+        .agg(F.sum("revenue").alias("_rev"))
+
+
 def sku_revenue(star: tables.Star, by: list[str]) -> DataFrame:
     """Revenue per SKU (product attributes ``by``) over sales whose product
     key matches the dimension.  The fact is summed per product key first,
     so only one partial row per key and task reaches the join."""
-    per_key = (star.fact.where(F.col("product_key").isNotNull())
-               .groupBy("product_key").agg(F.sum("revenue").alias("_rev")))
-    joined = per_key.join(product_dim(star), "product_key")
+    joined = key_revenue(star, "product_key").join(product_dim(star), "product_key")
     return joined.groupBy(*by).agg(money_sum("_rev").alias("total_revenue"))
 
 

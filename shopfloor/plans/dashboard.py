@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from shopfloor.functions import is_cancelled, money_sum, month_name, percent
 from shopfloor.operators.topk import desc_then_keys, top_k, top_k_per_group
 from shopfloor.plans.analyses import (CLASS_A, CLASS_B, CLASS_C, abc_classes,
-                                      duck_percent, product_dim, sku_revenue)
+                                      duck_percent, key_revenue, product_dim,
+                                      sku_revenue, year_key_revenue)
 from shopfloor.sources import tables
 from shopfloor.sources.storage import output_root, run_concurrently
 
@@ -57,20 +58,22 @@ def monthly_revenue(fact: DataFrame, year: int | None = None) -> DataFrame:
     return per.select("month_number", name, "revenue").orderBy("month_number")
 
 
-def _per_key(fact: DataFrame, key: str, by_year: bool) -> DataFrame:
-    f = fact.where(F.col(key).isNotNull())
-    if by_year:
-        f = f.where(F.col("date_key").isNotNull())
-    groups = ([_year()] if by_year else []) + [key]
-    return f.groupBy(*groups).agg(F.sum("revenue").alias("_rev"))
+def _per_key(star: tables.Star, key: str, by_year: bool) -> DataFrame:
+    """Revenue per key, or per (year, key) over dated sales."""
+    if not by_year:
+        return key_revenue(star, key)
+    shared = star.shared.get(key)
+    if shared is None:
+        shared = year_key_revenue(star.fact.where(F.col("date_key").isNotNull()), key)
+    return shared.where(F.col("year").isNotNull())
 
 
 def _revenue_by(star: tables.Star, attr: str, by_year: bool) -> DataFrame:
     if attr in PRODUCT_ATTRS:
-        joined = _per_key(star.fact, "product_key", by_year).join(product_dim(star), "product_key")
+        joined = _per_key(star, "product_key", by_year).join(product_dim(star), "product_key")
     else:
-        joined = _per_key(star.fact, "customer_key", by_year).join(star.dim_customer,
-                                                                    "customer_key")
+        joined = _per_key(star, "customer_key", by_year).join(star.dim_customer,
+                                                               "customer_key")
     groups = (["year"] if by_year else []) + [attr]
     return joined.groupBy(*groups).agg(money_sum("_rev").alias("revenue"))
 
@@ -104,7 +107,7 @@ def category_revenue(star: tables.Star, by_year: bool = False) -> DataFrame:
 
 def segment_revenue(star: tables.Star, by_year: bool = False) -> DataFrame:
     """Revenue and distinct customers per stored (lifetime) segment."""
-    joined = _per_key(star.fact, "customer_key", by_year).join(
+    joined = _per_key(star, "customer_key", by_year).join(
         star.dim_customer.select("customer_key", "customer_id", "customer_segment"),
         "customer_key")
     groups = (["year"] if by_year else []) + ["customer_segment"]
@@ -209,11 +212,25 @@ DATASETS = ["kpi_totals", "monthly_revenue", "top_products", "top_countries",
             "top_countries_by_year", "category_revenue_by_year", "segment_revenue_by_year"]
 
 
+def with_shared_aggregates(star: tables.Star) -> tables.Star:
+    """A copy of ``star`` whose reports share two small aggregates, revenue
+    per (year, product key) and per (year, customer key), each computed once
+    from the fact and cached.  The dashboard's product and customer datasets
+    then read the fact twice in all instead of once each.  Cached blocks
+    lost with an executor are recomputed from the same deterministic
+    aggregation."""
+    shared = tables.Star(star.fact, star.dim_product, star.dim_customer, star.bounded_products)
+    for key in ["product_key", "customer_key"]:
+        shared.shared[key] = year_key_revenue(star.fact, key).persist()
+    return shared
+
+
 # Dataset name -> builder, as exported for the dashboard.
 def dashboard_datasets(star: tables.Star, stg: DataFrame) -> dict[str, DataFrame]:
+    monthly = monthly_revenue(star.fact)
     return {
         "kpi_totals": kpi_totals(star.fact),
-        "monthly_revenue": monthly_revenue(star.fact),
+        "monthly_revenue": monthly,
         "top_products": top_products(star),
         "top_countries": top_countries(star),
         "category_revenue": category_revenue(star),
@@ -221,7 +238,7 @@ def dashboard_datasets(star: tables.Star, stg: DataFrame) -> dict[str, DataFrame
         "abc_summary": abc_summary(star),
         "cancellation_summary": cancellation_summary(stg),
         "yearly_kpis": yearly_kpis(star.fact),
-        "monthly_revenue_by_year": monthly_revenue(star.fact),
+        "monthly_revenue_by_year": monthly,
         "top_products_by_year": top_products(star, by_year=True),
         "top_countries_by_year": top_countries(star, by_year=True),
         "category_revenue_by_year": category_revenue(star, by_year=True),
@@ -235,13 +252,21 @@ def export_dashboard(star: tables.Star, stg: DataFrame, root: str) -> DataFrame:
     ``dataset, row_count`` read back from the written files."""
     spark = stg.sparkSession
     paths = {name: f"{root.rstrip('/')}/{name}" for name in DATASETS}
+    shared = with_shared_aggregates(star)
+    cached = list(shared.shared.values())
+    # Fill the caches first, so the concurrent exports all read them.
+    run_concurrently({str(i): df.count for i, df in enumerate(cached)})
 
     def export(df: DataFrame, path: str):
         return lambda: (df.coalesce(1).write.mode("overwrite")
                         .option("ignoreNullFields", "false").json(path))
 
-    run_concurrently({name: export(df, paths[name])
-                      for name, df in dashboard_datasets(star, stg).items()})
+    try:
+        run_concurrently({name: export(df, paths[name])
+                          for name, df in dashboard_datasets(shared, stg).items()})
+    finally:
+        for df in cached:
+            df.unpersist()
     counts = [spark.read.text(paths[name]).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("dataset"), "row_count") for name in DATASETS]
     out = counts[0]

@@ -40,6 +40,10 @@ class Star:
         # size.  A dimension freshly built from raw lines carries no such
         # promise, and its join is then left to adaptive execution.
         self.bounded_products = bounded_products
+        # Optional shared aggregates by key column ("product_key",
+        # "customer_key"): revenue per (year, key), computed once and reused
+        # by every report that starts from it.
+        self.shared: dict[str, DataFrame] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, root: str,

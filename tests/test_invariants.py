@@ -59,3 +59,18 @@ def test_same_result_for_any_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_shared_aggregates_change_no_dataset(spark):
+    root = data_dir("sf0.01")
+    star = tables.Star.load(spark, root)
+    stg = tables.read(spark, root, tables.RAW_LINES)
+    plain = dashboard.dashboard_datasets(star, stg)
+    shared_star = dashboard.with_shared_aggregates(star)
+    try:
+        shared = dashboard.dashboard_datasets(shared_star, stg)
+        for name in dashboard.DATASETS:
+            assert rows_of(shared[name]) == rows_of(plain[name]), name
+    finally:
+        for df in shared_star.shared.values():
+            df.unpersist()
