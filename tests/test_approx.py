@@ -77,3 +77,14 @@ def test_customer_segments_with_a_hot_spend_value(spark):
     order = sorted(ranked.collect(), key=lambda r: (r.total_spend, r.customer_key))
     deciles = [got[r.customer_key] for r in order]
     assert deciles == sorted(deciles)
+
+
+def test_few_customers_get_exact_deciles(spark):
+    from decimal import Decimal
+    for n in [1, 5, 9, 12, 37]:
+        # Invented spends, some tied.
+        rows = [(k, Decimal(k % 4 + 1)) for k in range(1, n + 1)]
+        fact = spark.createDataFrame(rows, "customer_key long, revenue decimal(18,2)")
+        exact = {r.customer_key: r.decile for r in blocks.spend_deciles(fact).collect()}
+        got = {r.customer_key: r.decile for r in approx.approx_customer_segments(fact).collect()}
+        assert got == exact, n
