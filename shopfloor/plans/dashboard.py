@@ -19,6 +19,7 @@ from shopfloor.operators.topk import desc_then_keys, top_k, top_k_per_group
 from shopfloor.plans.analyses import (CLASS_A, CLASS_B, CLASS_C, abc_classes,
                                       duck_percent, key_revenue, product_dim,
                                       sku_revenue, year_key_revenue)
+from shopfloor.plans.warehouse import YEAR_PARTITION
 from shopfloor.sources import tables
 from shopfloor.sources.storage import output_root, run_concurrently
 
@@ -39,6 +40,16 @@ def _in_year(year: int) -> Column:
                                      F.make_date(F.lit(year), F.lit(12), F.lit(31)))
 
 
+def year_slice(fact: DataFrame, year: int) -> DataFrame:
+    """Sales dated in ``year``.  When the fact is stored partitioned by sale
+    year, the partition column is tested too, so other years' folders are
+    never listed or read."""
+    sliced = fact.where(_in_year(year))
+    if YEAR_PARTITION in fact.columns:
+        sliced = sliced.where(F.col(YEAR_PARTITION) == year)
+    return sliced
+
+
 def kpi_totals(fact: DataFrame) -> DataFrame:
     """Total revenue, distinct orders and distinct customers over every fact
     row, with no dimension join."""
@@ -49,7 +60,7 @@ def kpi_totals(fact: DataFrame) -> DataFrame:
 
 def monthly_revenue(fact: DataFrame, year: int | None = None) -> DataFrame:
     """Revenue per (year, month); with ``year``, that year's months only."""
-    dated = fact.where(F.col("date_key").isNotNull() if year is None else _in_year(year))
+    dated = fact.where(F.col("date_key").isNotNull()) if year is None else year_slice(fact, year)
     per = dated.groupBy(_year(), F.month("date_key").alias("month_number")) \
         .agg(F.sum("revenue").alias("revenue"))
     name = month_name(F.make_date("year", "month_number", F.lit(1))).alias("month_name")
@@ -187,7 +198,7 @@ def star_query(star: tables.Star, by: Sequence[str],
     """
     fact = star.fact
     if year is not None:
-        fact = fact.where(_in_year(year))
+        fact = year_slice(fact, year)
     needed = set(by)
     if needed & PRODUCT_ATTRS:
         fact = fact.join(product_dim(star), "product_key")

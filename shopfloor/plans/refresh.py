@@ -40,13 +40,12 @@ def end_to_end_refresh(exports: DataFrame, root: str) -> DataFrame:
     root = root.rstrip("/")
     stg = staging.load_staging(exports, f"{root}/stg_retail")
     star_paths = warehouse.store_star(stg, f"{root}/warehouse")
-    star = tables.Star(spark.read.parquet(star_paths["fact_sales"]),
-                       spark.read.parquet(star_paths["dim_product"]),
-                       spark.read.parquet(star_paths["dim_customer"]),
-                       bounded_products=False)
+    stored_star = {n: warehouse.read_stored(spark, n, p) for n, p in star_paths.items()}
+    star = tables.Star(stored_star["fact_sales"], stored_star["dim_product"],
+                       stored_star["dim_customer"], bounded_products=False)
     analysis_paths = analyses.store_analyses(star, stg, f"{root}/analyses")
     stored = {"stg_retail": stg,
-              **{n: spark.read.parquet(p) for n, p in star_paths.items()},
+              **stored_star,
               **{n: spark.read.parquet(p) for n, p in analysis_paths.items()}}
     return warehouse.row_counts(stored)
 

@@ -25,6 +25,19 @@ SEGMENT_TILES = 10
 # Pointer to the complete snapshot readers should use.
 CURRENT = "_current_snapshot"
 STAR_TABLES = ["ods_retail", "dim_date", "dim_product", "dim_customer", "fact_sales"]
+# Partition column of the stored fact (the sale year), and the stored fact's
+# schema: it is read with it, so an empty fact (no data files) still reads.
+YEAR_PARTITION = "sale_year"
+STORED_FACT_SCHEMA = ("date_key date, product_key bigint, customer_key bigint, invoice string, "
+                      "quantity bigint, price decimal(12,3), revenue decimal(18,2), "
+                      f"{YEAR_PARTITION} int")
+
+
+def read_stored(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read one stored warehouse table."""
+    if name == "fact_sales":
+        return spark.read.schema(STORED_FACT_SCHEMA).parquet(path)
+    return spark.read.parquet(path)
 MID_TILE = 6
 HIGH_TILE = 9
 
@@ -147,11 +160,13 @@ def store_star(stg: DataFrame, root: str) -> dict[str, str]:
         "dim_customer": lambda: write_table(build_dim_customer(ods), paths["dim_customer"],
                                             sort_within=["customer_key"]),
     })
-    # Sorting each task's output by date keeps Parquet min/max statistics
-    # tight, so date-range slices skip row groups.
-    write_table(build_fact_sales(ods, spark.read.parquet(paths["dim_product"]),
-                                 spark.read.parquet(paths["dim_customer"])),
-                paths["fact_sales"], sort_within=["date_key"])
+    # The fact is partitioned by sale year, so year slices skip whole
+    # folders, and sorted by date within each file, so date ranges skip row
+    # groups.  Undated sales land in the null-year partition.
+    fact = build_fact_sales(ods, spark.read.parquet(paths["dim_product"]),
+                            spark.read.parquet(paths["dim_customer"]))
+    write_table(fact.withColumn(YEAR_PARTITION, F.year("date_key")), paths["fact_sales"],
+                partition_by=[YEAR_PARTITION], sort_within=["date_key"])
     # Readers switch to the new snapshot in one step, once it is complete.
     spark.createDataFrame([(snap,)], "snapshot string").coalesce(1) \
         .write.mode("overwrite").json(f"{root.rstrip('/')}/{CURRENT}")
@@ -161,7 +176,7 @@ def store_star(stg: DataFrame, root: str) -> dict[str, str]:
 def load_current_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables of the snapshot that ``root`` currently points to."""
     snap = spark.read.json(f"{root.rstrip('/')}/{CURRENT}").first()["snapshot"]
-    return {name: spark.read.parquet(f"{snap}/{name}") for name in STAR_TABLES}
+    return {name: read_stored(spark, name, f"{snap}/{name}") for name in STAR_TABLES}
 
 
 def build_warehouse(stg: DataFrame, root: str) -> DataFrame:
@@ -170,7 +185,7 @@ def build_warehouse(stg: DataFrame, root: str) -> DataFrame:
     spark = stg.sparkSession
     paths = store_star(stg, root)
     return row_counts({"stg_retail": stg,
-                       **{n: spark.read.parquet(p) for n, p in paths.items()}})
+                       **{n: read_stored(spark, n, p) for n, p in paths.items()}})
 
 
 # --- jobs -----------------------------------------------------------------
@@ -207,7 +222,7 @@ def fact_sales_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     return the stored fact."""
     out = out or output_root(spark, "star")
     paths = store_star(tables.read(spark, root, tables.RAW_LINES), out)
-    return spark.read.parquet(paths["fact_sales"])
+    return read_stored(spark, "fact_sales", paths["fact_sales"]).drop(YEAR_PARTITION)
 
 
 def build_warehouse_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

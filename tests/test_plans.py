@@ -48,3 +48,14 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
         first_exchange = plan.rfind("Exchange hashpartitioning")
         assert first_exchange > 0
         assert "HashAggregate" in plan[first_exchange:] and "partial_count" in plan[first_exchange:]
+
+
+def test_stored_fact_prunes_years(spark, tmp_path):
+    from shopfloor.plans import warehouse
+    paths = warehouse.store_star(tables.read(spark, data_dir("sf0.001"), tables.RAW_LINES),
+                                 str(tmp_path))
+    fact = spark.read.parquet(paths["fact_sales"])
+    assert warehouse.YEAR_PARTITION in fact.columns
+    plan = _plan(dashboard.monthly_revenue(fact, 2022))
+    assert "PartitionFilters: [isnotnull(sale_year" in plan and "(sale_year" in plan
+    assert "= 2022)" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
