@@ -236,6 +236,18 @@ def with_shared_aggregates(star: tables.Star) -> tables.Star:
     return shared
 
 
+def fact_is_large(fact: DataFrame) -> bool:
+    """Whether the fact spans at least as many input splits as the cluster
+    has cores: then each scan costs more than caching small aggregates, and
+    the dashboard shares them.  Smaller facts are scanned directly."""
+    try:
+        sc = fact.sparkSession.sparkContext
+        return fact.rdd.getNumPartitions() >= sc.defaultParallelism
+    except Exception:
+        # A remote session cannot say; assume a large fact.
+        return True
+
+
 # Dataset name -> builder, as exported for the dashboard.
 def dashboard_datasets(star: tables.Star, stg: DataFrame) -> dict[str, DataFrame]:
     monthly = monthly_revenue(star.fact)
@@ -263,7 +275,7 @@ def export_dashboard(star: tables.Star, stg: DataFrame, root: str) -> DataFrame:
     ``dataset, row_count`` read back from the written files."""
     spark = stg.sparkSession
     paths = {name: f"{root.rstrip('/')}/{name}" for name in DATASETS}
-    shared = with_shared_aggregates(star)
+    shared = with_shared_aggregates(star) if fact_is_large(star.fact) else star
     cached = list(shared.shared.values())
     # Fill the caches first, so the concurrent exports all read them.
     run_concurrently({str(i): df.count for i, df in enumerate(cached)})
