@@ -25,6 +25,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ TRAINING_ROWS = 10_000  # labelled documents the lexicon is learned from, at mos
 PREFIXES = (4, 5, 6)
 EVIDENCE = 20.0  # least log-likelihood ratio of a lexicon entry against chance
 LEAST_DOCUMENTS = 3  # toxic documents that must hold a lexicon entry
-PREFIX_SHARE = 0.9  # least toxic share of a word beginning, which can meet innocent words
+LEAST_SHARE = 0.9  # of a lexicon entry's occurrences that must be in toxic documents
 KNOWN_WORDS = 500_000  # words whose scores a worker keeps at once
 LETTERS = 27  # a to z, and 0 for everything else
 
@@ -180,6 +181,35 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             pa.array([toxic] * len(found), pa.int64())], names=["feature", "n", "docs", "toxic"])
 
 
+def add_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Three smallest hashes of each text's word triples, each under its own hash function."""
+    factors = np.array([[1], [0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
+    for batch in batches:
+        least = []
+        for text in batch.column("text").to_pylist():
+            words = (text or "").encode().split()
+            triples = map(b" ".join, zip(words, words[1:] or words, words[2:] or words))
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, triples), np.uint64)
+            least.append((factors * hashes).min(axis=1, initial=~np.uint64(0)))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, *map(pa.array, np.array(least, np.uint64).reshape(-1, 3).T.copy().view(np.int64))],
+            names=[*batch.schema.names, "s0", "s1", "s2"])
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """One row of each group of near copies, whose shared words would pass for evidence.
+
+    Rows (``doc_id``, ``text``, ``toxic``) are taken for copies if the smallest hash of
+    their word triples is the same under one of three hash functions.
+    """
+    rows = rows.select("doc_id", "text", "toxic").mapInArrow(
+        add_signatures, "doc_id bigint, text string, toxic int, s0 bigint, s1 bigint, s2 bigint")
+    for signature in ("s0", "s1", "s2"):
+        rows = (rows.groupBy(F.col(signature).alias("same"))
+                .agg(F.min_by(F.struct(*rows.columns), "doc_id").alias("row")).select("row.*"))
+    return rows
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> dict[str, float]:
     """Toxicity of words and word beginnings, from at most ``max_rows`` labelled documents.
 
@@ -197,8 +227,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
         return {}
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id"), F.col("text")).join(
-        F.broadcast(spark.createDataFrame(known)), "doc_id").select("text", "toxic")
-    counts = (rows.mapInArrow(count_features, "feature string, n bigint, docs bigint, toxic bigint")
+        F.broadcast(spark.createDataFrame(known)), "doc_id")
+    counts = (without_copies(rows).select("text", "toxic").mapInArrow(count_features, "feature string, n bigint, docs bigint, toxic bigint")
               .groupBy("feature").agg(F.sum(F.col("n") * F.col("toxic")).alias("t"),
                                       F.sum(F.col("n") * (1 - F.col("toxic"))).alias("c"),
                                       F.sum(F.col("docs") * F.col("toxic")).alias("docs")))
@@ -207,8 +237,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
     gain = 2 * (F.col("t") * F.log(part / share) + F.when(F.col("c") > 0, F.col("c") * F.log(
         (1 - part) / (1 - share))).otherwise(0))
     found = {r.feature: (r.t, r.t / (r.t + r.c + 1)) for r in
-             counts.where((F.col("docs") >= LEAST_DOCUMENTS) & (gain > EVIDENCE) & (part > F.when(
-                 F.endswith("feature", F.lit("-")), PREFIX_SHARE).otherwise(2 * share))).collect()}
+             counts.where((F.col("docs") >= LEAST_DOCUMENTS) & (gain > EVIDENCE) & (part >= LEAST_SHARE))
+             .collect()}
     # A beginning that one word accounts for says nothing about other words.
     whole = Counter()
     for word, (t, _) in found.items():
