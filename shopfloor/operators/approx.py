@@ -13,6 +13,7 @@ within the tied rows, so the answer stays monotone along (value, key).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def union_estimate(sketch_col: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(F.col(sketch_col))).cast("long")
 
 
+def _same(groups: Sequence[str]) -> Column:
+    """Whether a row's groups equal the ``_g_`` columns of another table."""
+    return reduce(Column.__and__, (F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in groups))
+
+
 def exact_small_counts(approx: DataFrame, rows: DataFrame, groups: Sequence[str],
                        counts: dict[str, str]) -> DataFrame:
     """Replace estimates below ``EXACT_BELOW`` with exact distinct counts.
@@ -49,9 +55,11 @@ def exact_small_counts(approx: DataFrame, rows: DataFrame, groups: Sequence[str]
     groups = list(groups)
     small = approx.where(F.least(*[F.col(c) for c in counts], F.lit(EXACT_BELOW))
                          < EXACT_BELOW).select(*groups)
-    exact = (rows.join(small, groups, "left_semi").groupBy(*groups)
+    # Groups are matched null-safely: a null group is a group like any other.
+    small = small.select(*[F.col(g).alias(f"_g_{g}") for g in groups])
+    exact = (rows.join(small, _same(groups), "left_semi").groupBy(*[F.col(g).alias(f"_g_{g}") for g in groups])
              .agg(*[F.count_distinct(src).alias(f"_x_{name}") for name, src in counts.items()]))
-    out = approx.join(exact, groups, "left")
+    out = approx.join(exact, _same(groups), "left").drop(*[f"_g_{g}" for g in groups])
     for name in counts:
         out = out.withColumn(name, F.when(F.col(name) < EXACT_BELOW,
                                           F.coalesce(F.col(f"_x_{name}"), F.lit(0)))

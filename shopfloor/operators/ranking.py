@@ -130,8 +130,11 @@ def add_cumulative_desc(df: DataFrame, measure: str, name: str) -> DataFrame:
     Rows with equal measure are first collapsed to one row per distinct
     value, so a value shared by many rows cannot pile up in one task; the
     running total is computed over those distinct values and joined back.
-    Rows with a null measure get a null total.
+    Rows with a null measure get a null total.  ``df`` is stored first, since the
+    totals and the final join both read it.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     levels = (df.where(F.col(measure).isNotNull())
               .groupBy(measure).agg(F.sum(measure).alias("_sf_level")))
     tagged = _tag_sorted(levels, [F.col(measure).desc()])
@@ -146,15 +149,6 @@ def add_cumulative_desc(df: DataFrame, measure: str, name: str) -> DataFrame:
     return df.join(cumulative, df[measure] == cumulative["_sf_m"], "left").drop("_sf_m")
 
 
-def add_cumulative_desc_bounded(df: DataFrame, measure: str, name: str) -> DataFrame:
-    """``add_cumulative_desc`` for a table known to stay small (a proven
-    row bound, e.g. one row per product of a capped dimension): a plain
-    RANGE window, evaluated in one task."""
-    w = Window.orderBy(F.col(measure).desc()) \
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.when(F.col(measure).isNotNull(), F.sum(measure).over(w)))
-
-
 def add_share(df: DataFrame, measure: str, name: str, digits: int = 2,
               total: Column | None = None) -> DataFrame:
     """Add ``name`` = 100 × measure / (sum of measure over all rows), rounded

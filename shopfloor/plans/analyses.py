@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions import is_cancelled, money_sum, month_name, percent, shift_months
-from shopfloor.operators.ranking import add_cumulative_desc, add_cumulative_desc_bounded
+from shopfloor.operators.ranking import add_cumulative_desc
 from shopfloor.operators.topk import desc_then_keys, top_k
 from shopfloor.sources import tables
 from shopfloor.sources.storage import output_root, run_concurrently, write_table
@@ -28,12 +28,6 @@ CLASS_B = "B - Next 15%"
 CLASS_C = "C - Bottom 5%"
 
 
-def product_dim(star: tables.Star) -> DataFrame:
-    """The product dimension, marked for broadcast when it is known to be
-    bounded (the stored one holds at most 5,000 rows for any data size)."""
-    return F.broadcast(star.dim_product) if star.bounded_products else star.dim_product
-
-
 def year_key_revenue(fact: DataFrame, key: str) -> DataFrame:
     """Revenue per (year of sale, ``key``) over rows with a key; the year is
     null for undated sales.  Small, and the start of most reports."""
@@ -56,23 +50,19 @@ def sku_revenue(star: tables.Star, by: list[str]) -> DataFrame:
     """Revenue per SKU (product attributes ``by``) over sales whose product
     key matches the dimension.  The fact is summed per product key first,
     so only one partial row per key and task reaches the join."""
-    joined = key_revenue(star, "product_key").join(product_dim(star), "product_key")
+    joined = key_revenue(star, "product_key").join(star.dim_product, "product_key")
     return joined.groupBy(*by).agg(money_sum("_rev").alias("total_revenue"))
 
 
-def abc_classes(skus: DataFrame, a: float = 80, b: float = 95,
-                bounded: bool = False) -> DataFrame:
+def abc_classes(skus: DataFrame, a: float = 80, b: float = 95) -> DataFrame:
     """Add grand-total shares and the ABC class to per-SKU revenue.
 
     ``cumulative_pct`` covers every SKU whose revenue is at least this one's
     (ties share it), and the class uses that rounded share, so the SKU that
-    crosses ``a`` is already class B.  ``bounded`` says the SKU table has a
-    proven small size (SKUs of the capped stored product dimension), so a
-    one-task window is cheaper than the distributed running total.
+    crosses ``a`` is already class B.
     """
-    cumulative = add_cumulative_desc_bounded if bounded else add_cumulative_desc
-    cum = cumulative(skus, "total_revenue", "_cum")
-    grand = skus.agg(F.sum("total_revenue").alias("_grand"))
+    cum = add_cumulative_desc(skus, "total_revenue", "_cum")
+    grand = cum.agg(F.sum("total_revenue").alias("_grand"))
     # One-row table of the grand total.
     out = cum.crossJoin(F.broadcast(grand))
     cum_pct = percent(F.col("_cum"), F.col("_grand"))
@@ -86,8 +76,7 @@ def abc_classes(skus: DataFrame, a: float = 80, b: float = 95,
 def abc_analysis(star: tables.Star, a: float = 80, b: float = 95, limit: int = 50) -> DataFrame:
     """Pareto ranking: the ``limit`` SKUs with the most revenue, with share,
     cumulative share and class computed over all SKUs."""
-    classed = abc_classes(sku_revenue(star, ["stock_code", "description"]), a, b,
-                          bounded=star.bounded_products)
+    classed = abc_classes(sku_revenue(star, ["stock_code", "description"]), a, b)
     top = top_k(classed, limit, desc_then_keys("total_revenue", ["stock_code", "description"]))
     return top.select("stock_code", "description", "total_revenue", "pct_of_total",
                       "cumulative_pct", "abc_class")
@@ -101,7 +90,7 @@ def slow_movers(star: tables.Star, months: int = 6, limit: int = 30) -> DataFram
     # One scalar subquery: the window start computed from the latest date.
     start = fact.select(shift_months(F.max("date_key"), -months)).scalar()
     recent = fact.where(F.col("date_key") >= start)
-    joined = recent.join(product_dim(star), "product_key")
+    joined = recent.join(star.dim_product, "product_key")
     per_sku = (joined.groupBy("stock_code", "description", "category_bucket")
                .agg(F.sum("quantity").alias("total_qty_sold"),
                     F.count_distinct("invoice").alias("num_orders"),

@@ -56,9 +56,10 @@ def approx_country_concentration(star: tables.Star, limit: int = 20) -> DataFram
     top = top_k(shared, limit, desc_then_keys("total_revenue", ["country"]))
     # Exact recount input: only the customers of countries whose estimate is
     # small, and only their fact rows.
-    small = top.where(F.least("num_customers", "num_orders") < EXACT_BELOW).select("country")
+    small = top.where(F.least("num_customers", "num_orders") < EXACT_BELOW) \
+        .select(F.col("country").alias("_c"))
     customers = star.dim_customer.select("customer_key", "customer_id", "country") \
-        .join(small, "country", "left_semi")
+        .join(small, F.col("country").eqNullSafe(F.col("_c")), "left_semi")
     lines = star.fact.select("customer_key", "invoice").join(customers, "customer_key")
     exact = exact_small_counts(top, lines, ["country"],
                                {"num_customers": "customer_id", "num_orders": "invoice"})

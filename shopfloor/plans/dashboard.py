@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.functions import is_cancelled, money_sum, month_name, percent
+from shopfloor.functions import is_cancelled, money_sum, month_name, percent, week_number
 from shopfloor.operators.topk import desc_then_keys, top_k, top_k_per_group
 from shopfloor.plans.analyses import (CLASS_A, CLASS_B, CLASS_C, abc_classes,
-                                      duck_percent, key_revenue, product_dim,
+                                      duck_percent, key_revenue,
                                       sku_revenue, year_key_revenue)
 from shopfloor.plans.warehouse import YEAR_PARTITION
 from shopfloor.sources import tables
@@ -25,6 +25,10 @@ from shopfloor.sources.storage import output_root, run_concurrently
 
 PRODUCT_ATTRS = {"stock_code", "description", "category_bucket"}
 CUSTOMER_ATTRS = {"customer_id", "country", "customer_segment"}
+# Calendar attributes, as in the date dimension; they follow from the date itself.
+DATE_ATTRS = {"year": F.year, "month_number": F.month, "quarter": F.quarter,
+              "month_name": month_name, "week_number": week_number,
+              "is_weekend": lambda d: F.dayofweek(d).isin(1, 7).cast("int")}
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 # Recommended action per ABC class.
 CLASS_ACTIONS = {CLASS_A: "focus", CLASS_B: "monitor", CLASS_C: "evaluate"}
@@ -81,7 +85,7 @@ def _per_key(star: tables.Star, key: str, by_year: bool) -> DataFrame:
 
 def _revenue_by(star: tables.Star, attr: str, by_year: bool) -> DataFrame:
     if attr in PRODUCT_ATTRS:
-        joined = _per_key(star, "product_key", by_year).join(product_dim(star), "product_key")
+        joined = _per_key(star, "product_key", by_year).join(star.dim_product, "product_key")
     else:
         joined = _per_key(star, "customer_key", by_year).join(star.dim_customer,
                                                                "customer_key")
@@ -132,7 +136,7 @@ def segment_revenue(star: tables.Star, by_year: bool = False) -> DataFrame:
 def abc_summary(star: tables.Star) -> DataFrame:
     """SKU count and revenue per ABC class over all SKUs (null code is one
     SKU); only classes with a SKU appear, in class order."""
-    classed = abc_classes(sku_revenue(star, ["stock_code"]), bounded=star.bounded_products)
+    classed = abc_classes(sku_revenue(star, ["stock_code"]))
     return (classed.groupBy("abc_class")
             .agg(F.count(F.lit(1)).alias("sku_count"), money_sum("total_revenue").alias("revenue"))
             .orderBy("abc_class"))
@@ -191,7 +195,7 @@ def star_query(star: tables.Star, by: Sequence[str],
 
     ``by`` may name product attributes (stock_code, description,
     category_bucket), customer attributes (customer_id, country,
-    customer_segment) and ``year`` / ``month_number``.  A sale counts only
+    customer_segment) and those of the calendar in ``DATE_ATTRS``.  A sale counts only
     if the key of every joined dimension matches.  ``year`` filters on the
     sale date; ``top_n`` keeps the groups with the most of the first measure,
     ties by the grouping columns ascending, nulls last.
@@ -201,13 +205,11 @@ def star_query(star: tables.Star, by: Sequence[str],
         fact = year_slice(fact, year)
     needed = set(by)
     if needed & PRODUCT_ATTRS:
-        fact = fact.join(product_dim(star), "product_key")
+        fact = fact.join(star.dim_product, "product_key")
     if needed & CUSTOMER_ATTRS:
         fact = fact.join(star.dim_customer, "customer_key")
-    if "year" in needed:
-        fact = fact.withColumn("year", F.year("date_key"))
-    if "month_number" in needed:
-        fact = fact.withColumn("month_number", F.month("date_key"))
+    for name in needed & DATE_ATTRS.keys():
+        fact = fact.withColumn(name, DATE_ATTRS[name]("date_key"))
     aggs = {"revenue": F.sum("revenue"), "orders": F.count_distinct("invoice"),
             "customers": F.count_distinct("customer_key"),
             "quantity": F.sum("quantity"), "lines": F.count(F.lit(1))}
@@ -230,24 +232,12 @@ def with_shared_aggregates(star: tables.Star) -> tables.Star:
     then read the fact twice in all instead of once each.  Cached blocks
     lost with an executor are recomputed from the same deterministic
     aggregation."""
-    shared = tables.Star(star.fact, star.dim_product, star.dim_customer, star.bounded_products)
+    shared = tables.Star(star.fact, star.dim_product, star.dim_customer)
     for key in ["product_key", "customer_key"]:
         shared.shared[key] = year_key_revenue(star.fact, key).persist()
     return shared
 
 
-def fact_is_large(fact: DataFrame) -> bool:
-    """Whether the fact spans at least as many input splits as the cluster
-    has cores: then each scan costs more than caching small aggregates, and
-    the dashboard shares them.  Smaller facts are scanned directly."""
-    try:
-        sc = fact.sparkSession.sparkContext
-        return fact.rdd.getNumPartitions() >= sc.defaultParallelism
-    except Exception:
-        # A remote session cannot say; assume a large fact.
-        return True
-
-
 # Dataset name -> builder, as exported for the dashboard.
 def dashboard_datasets(star: tables.Star, stg: DataFrame) -> dict[str, DataFrame]:
     monthly = monthly_revenue(star.fact)
@@ -275,7 +265,7 @@ def export_dashboard(star: tables.Star, stg: DataFrame, root: str) -> DataFrame:
     ``dataset, row_count`` read back from the written files."""
     spark = stg.sparkSession
     paths = {name: f"{root.rstrip('/')}/{name}" for name in DATASETS}
-    shared = with_shared_aggregates(star) if fact_is_large(star.fact) else star
+    shared = with_shared_aggregates(star)
     cached = list(shared.shared.values())
     # Fill the caches first, so the concurrent exports all read them.
     run_concurrently({str(i): df.count for i, df in enumerate(cached)})

@@ -32,7 +32,7 @@ def abc_xyz_classes(star: tables.Star) -> DataFrame:
     """Per SKU (stock code; null is one SKU): revenue and ABC class as in the
     ABC summary, months with sales, units, demand CV (4 decimals) and XYZ
     class.  SKUs with no dated sale have no CV and no XYZ class."""
-    classed = abc_classes(sku_revenue(star, ["stock_code"]), bounded=star.bounded_products) \
+    classed = abc_classes(sku_revenue(star, ["stock_code"])) \
         .select("stock_code", "total_revenue", "abc_class")
     dated = (star.fact.where(F.col("date_key").isNotNull() & F.col("product_key").isNotNull())
              .join(product_dim(star).select("product_key", "stock_code"), "product_key"))

@@ -42,7 +42,7 @@ def end_to_end_refresh(exports: DataFrame, root: str) -> DataFrame:
     star_paths = warehouse.store_star(stg, f"{root}/warehouse")
     stored_star = {n: warehouse.read_stored(spark, n, p) for n, p in star_paths.items()}
     star = tables.Star(stored_star["fact_sales"], stored_star["dim_product"],
-                       stored_star["dim_customer"], bounded_products=False)
+                       stored_star["dim_customer"])
     analysis_paths = analyses.store_analyses(star, stg, f"{root}/analyses")
     stored = {"stg_retail": stg,
               **stored_star,

@@ -9,6 +9,7 @@ the dimensions and the fact are always rebuilt and replaced together.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,17 +166,22 @@ def store_star(stg: DataFrame, root: str) -> dict[str, str]:
     # groups.  Undated sales land in the null-year partition.
     fact = build_fact_sales(ods, spark.read.parquet(paths["dim_product"]),
                             spark.read.parquet(paths["dim_customer"]))
-    write_table(fact.withColumn(YEAR_PARTITION, F.year("date_key")), paths["fact_sales"],
-                partition_by=[YEAR_PARTITION], sort_within=["date_key"])
-    # Readers switch to the new snapshot in one step, once it is complete.
-    spark.createDataFrame([(snap,)], "snapshot string").coalesce(1) \
-        .write.mode("overwrite").json(f"{root.rstrip('/')}/{CURRENT}")
+    # Rebalancing gathers a year's rows in tasks of even size, so that the
+    # number of files follows the data, not tasks times years.
+    dated = fact.withColumn(YEAR_PARTITION, F.year("date_key")).hint("rebalance", YEAR_PARTITION)
+    write_table(dated, paths["fact_sales"], partition_by=[YEAR_PARTITION],
+                sort_within=[YEAR_PARTITION, "date_key"])
+    # Readers follow the newest pointer; one is added once its snapshot is
+    # complete, and the earlier ones stay, so there is always one to follow.
+    spark.createDataFrame([(snap, time.time_ns())], "snapshot string, stored_at bigint").coalesce(1) \
+        .write.mode("append").json(f"{root.rstrip('/')}/{CURRENT}")
     return paths
 
 
 def load_current_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables of the snapshot that ``root`` currently points to."""
-    snap = spark.read.json(f"{root.rstrip('/')}/{CURRENT}").first()["snapshot"]
+    snap = spark.read.json(f"{root.rstrip('/')}/{CURRENT}") \
+        .agg(F.max_by("snapshot", "stored_at").alias("snapshot")).first()["snapshot"]
     return {name: read_stored(spark, name, f"{snap}/{name}") for name in STAR_TABLES}
 
 

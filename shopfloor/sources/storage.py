@@ -50,13 +50,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession, name: str) -> str:
-    """A new, unique output folder for one run of the job called ``name``.
+    """The output folder of the job called ``name``.
 
-    Uses ``spark.shopfloor.output.dir`` when set, else the shared checkpoint
-    folder.  Every call returns a folder that did not exist before, so runs
-    never overwrite each other's results.
+    Under ``spark.shopfloor.output.dir``, when set, each job has one folder, and a
+    new run replaces the earlier result.  Otherwise every run gets a new folder
+    in the shared checkpoint folder.
     """
-    base = spark.conf.get(OUTPUT_ROOT_CONF, None) or ensure_checkpoint_dir(spark)
+    configured = spark.conf.get(OUTPUT_ROOT_CONF, None)
+    if configured:
+        return f"{configured.rstrip('/')}/{name}"
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/shopfloor-{name}-{uuid.uuid4().hex[:12]}"
 
 

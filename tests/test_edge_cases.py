@@ -81,7 +81,7 @@ def test_line_without_stock_code(spark):
     keys = {r.invoice: r.product_key for r in fact.collect()}
     assert keys["1"] is None and keys["2"] == 2
     assert [r.stock_code for r in dp.orderBy("product_key").collect()] == [None, "P"]
-    star = tables.Star(fact, dp, dc, bounded_products=False)
+    star = tables.Star(fact, dp, dc)
     assert dashboard.kpi_totals(fact).first().total_revenue == Decimal("10.00")
     assert [r.stock_code for r in analyses.abc_analysis(star).collect()] == ["P"]
 

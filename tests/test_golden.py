@@ -41,8 +41,7 @@ def star(spark, stg, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("golden"))
     paths = warehouse.store_star(stg, root)
     return tables.Star(*(spark.read.parquet(paths[n])
-                         for n in ["fact_sales", "dim_product", "dim_customer"]),
-                       bounded_products=False), paths
+                         for n in ["fact_sales", "dim_product", "dim_customer"])), paths
 
 
 def test_clean_sales(stg):
@@ -183,8 +182,7 @@ def test_empty_staging_builds_an_empty_star(spark, tmp_path):
     assert counts == {"stg_retail": 0, "ods_retail": 0, "dim_date": 0, "dim_product": 0,
                       "dim_customer": 0, "fact_sales": 0}
     star = warehouse.load_current_star(spark, str(tmp_path))
-    s = tables.Star(star["fact_sales"], star["dim_product"], star["dim_customer"],
-                    bounded_products=False)
+    s = tables.Star(star["fact_sales"], star["dim_product"], star["dim_customer"])
     assert analyses.abc_analysis(s).count() == 0
     assert analyses.slow_movers(s).count() == 0
     assert analyses.country_concentration(s).count() == 0

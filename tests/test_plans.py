@@ -1,5 +1,5 @@
-"""Plan checks: no Python in the hot path, filters reach the scan, dimension
-joins of the bounded product table are broadcast."""
+"""Plan checks: no Python in the hot path, filters reach the scan, hot keys
+are combined early."""
 import pytest
 
 from shopfloor.plans import analyses, cleaning, dashboard

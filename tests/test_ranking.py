@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopfloor.operators.ranking import (add_cumulative_desc, add_cumulative_desc_bounded,
-                                         add_ntile, add_row_number, most_frequent)
+from shopfloor.operators.ranking import (add_cumulative_desc, add_ntile, add_row_number,
+                                         most_frequent)
 
 
 @pytest.fixture(scope="module")
@@ -41,12 +41,6 @@ def test_cumulative_desc_shares_ties(table):
     assert sorted(got.select("id", "cum").collect()) == sorted(want.select("id", "cum").collect())
 
 
-def test_bounded_cumulative_agrees(table):
-    a = add_cumulative_desc(table, "v", "cum").select("id", "cum").collect()
-    b = add_cumulative_desc_bounded(table, "v", "cum").select("id", "cum").collect()
-    assert sorted(a) == sorted(b)
-
-
 def test_most_frequent_null_wins_and_ties_go_low(spark):
     rows = [("k", None), ("k", None), ("k", "MUG"), ("t", "b"), ("t", "a"),
             ("u", None), ("u", "z"), (None, "x")]
