@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.plans.analyses import abc_classes, duck_percent, product_dim, sku_revenue
+from shopfloor.plans.analyses import abc_classes, duck_percent, sku_revenue
 from shopfloor.sources import tables
 
 # XYZ thresholds on the coefficient of variation, as (numerator, denominator)
@@ -35,7 +35,7 @@ def abc_xyz_classes(star: tables.Star) -> DataFrame:
     classed = abc_classes(sku_revenue(star, ["stock_code"])) \
         .select("stock_code", "total_revenue", "abc_class")
     dated = (star.fact.where(F.col("date_key").isNotNull() & F.col("product_key").isNotNull())
-             .join(product_dim(star).select("product_key", "stock_code"), "product_key"))
+             .join(star.dim_product.select("product_key", "stock_code"), "product_key"))
     monthly = dated.groupBy("stock_code", F.trunc("date_key", "MM").alias("month")) \
         .agg(F.sum("quantity").cast("decimal(38,0)").alias("q"))
     months = monthly.agg(F.count_distinct("month").alias("_m"))
