@@ -227,7 +227,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
         return {}
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id"), F.col("text")).join(
-        F.broadcast(spark.createDataFrame(known)), "doc_id")
+        F.broadcast(spark.createDataFrame(known, "doc_id bigint, toxic int")), "doc_id")
     counts = (without_copies(rows).select("text", "toxic").mapInArrow(count_features, "feature string, n bigint, docs bigint, toxic bigint")
               .groupBy("feature").agg(F.sum(F.col("n") * F.col("toxic")).alias("t"),
                                       F.sum(F.col("n") * (1 - F.col("toxic"))).alias("c"),
