@@ -185,8 +185,8 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", id_column:
 
     Returns ``id_column``, the columns in ``keep``, ``n_words``, ``spans`` (item,
     first and last word of every stretch covered by the item's windows) and
-    ``near_items`` (items with most words of a window in place, but no exact
-    match).  An item shorter than a window is one window.  Null and empty texts
+    ``near_items`` (items with most words of a window in place, its rarest word
+    included, but no exact match).  An item shorter than a window is one window.  Null and empty texts
     have no words and match nothing; an item with a null id is left out.
     """
     items = items.where(F.col(item_id).isNotNull()).select(
