@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm.common import read_table
 from shopfloor.llm.urls import url_part
 
+DEEPEST = 200  # levels of nesting that are aligned; what lies deeper is compared as a whole
 BROADCAST_BYTES = 64_000_000  # sample pages up to this size are sent to every task
 KNOWN_HOSTS = 2_000  # parsed sample pages a worker keeps
 
@@ -50,10 +51,11 @@ ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td",
 class Element:
     """An element with its parts in order: texts and other elements."""
 
-    __slots__ = ("tag", "other", "parts", "fixed")
+    __slots__ = ("tag", "other", "parts", "fixed", "content", "slots")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.parts, self.fixed = tag, [], False
+        self.content = self.slots = 0  # hash of what it holds; length of its slots' text
         self.other = tag in OTHER_PARTS
         if attributes and not self.other:
             words = " ".join(map("".join, MARK.findall(attributes))).lower()
@@ -62,14 +64,14 @@ class Element:
     def children(self) -> list[Element]:
         return [p for p in self.parts if isinstance(p, Element)]
 
-    def text(self) -> str:
-        return "".join(p if isinstance(p, str) else p.text() for p in self.parts)
 
+def parse(html: str) -> list[Element]:
+    """The page's elements in page order, the root first.
 
-def parse(html: str) -> Element:
-    """The page as a tree; missing end tags are made up for, stray ones ignored."""
+    Missing end tags are made up for, stray ones ignored.
+    """
     root = Element("html")
-    open_elements, at = [root], 0
+    elements, open_elements, at = [root], [root], 0
     for m in TAG.finditer(html):
         if m.start() > at:
             open_elements[-1].parts.append(html[at:m.start()])
@@ -92,43 +94,49 @@ def parse(html: str) -> Element:
                 break
         new = Element(tag, m[4])
         open_elements[-1].parts.append(new)
+        elements.append(new)
         if tag not in VOID and not m[4].endswith("/"):
             open_elements.append(new)
     open_elements[-1].parts.append(html[at:])
-    return root
+    for e in reversed(elements):  # inner elements first
+        e.content = hash(tuple(p if isinstance(p, str) else p.content for p in e.parts))
+    return elements
 
 
 def blocks_of(element: Element) -> list[Element]:
     return [c for c in element.children() if c.tag not in INLINE]
 
 
-def align(a: Element, b: Element) -> int:
-    """Simple tree matching: size of the largest match; marks the elements of ``a``
-    whose text is the same in their match.
+def align(a: Element, b: Element, depth: int = 0) -> tuple[int, list[Element]]:
+    """Simple tree matching: size of the largest match, and the elements of ``a`` that
+    hold the same as their match.
 
     Neighbours of one kind without inner blocks, such as paragraphs, are a single
     repeated slot of the template.
     """
     x, y = folded(a), folded(b)
     best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+    inside: dict[tuple[int, int], list[Element]] = {}
     for i, (own, kids) in enumerate(x, 1):
         for j, (other, others) in enumerate(y, 1):
             size = 0
             if own[0].tag == other[0].tag:
-                size = align(own[0], other[0]) if kids and others else 1
+                size = 1
+                if kids and others and depth < DEEPEST:
+                    size, inside[i, j] = align(own[0], other[0], depth + 1)
             best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + size)
-    i, j = len(x), len(y)
+    i, j, same = len(x), len(y), []
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
         elif best[i][j] == best[i][j - 1]:
             j -= 1
         else:
+            same += inside.get((i, j), [])
             i, j = i - 1, j - 1
-            known = {e.text() for e in y[j][0]}
-            for element in x[i][0]:
-                element.fixed = element.text() in known
-    return best[-1][-1] + 1
+            known = {e.content for e in y[j][0]}
+            same += [e for e in x[i][0] if e.content in known]
+    return best[-1][-1] + 1, same
 
 
 def folded(element: Element) -> list[tuple[list[Element], bool]]:
@@ -143,19 +151,18 @@ def folded(element: Element) -> list[tuple[list[Element], bool]]:
     return found
 
 
-def slot_text(element: Element) -> int:
-    """Length of the text that is neither template nor of another part."""
-    if element.other or element.fixed:
-        return 0
-    return sum(len(p.strip()) if isinstance(p, str) else slot_text(p) for p in element.parts)
+def measure_slots(elements: list[Element]) -> None:
+    """Set each element's length of text that is neither template nor of another part."""
+    for e in reversed(elements):  # inner elements first
+        e.slots = 0 if e.other or e.fixed else sum(
+            len(p.strip()) if isinstance(p, str) else p.slots for p in e.parts)
 
 
 def main_part(root: Element) -> Element:
     """The smallest container that holds all slots; articles are never taken apart."""
     part = root
     while part.tag not in ("article", "main"):
-        sizes = [(slot_text(c), c) for c in part.children()]
-        held = [c for size, c in sizes if size]
+        held = [c for c in part.children() if c.slots]
         loose = any(isinstance(p, str) and p.strip() for p in part.parts)
         if loose or len(held) != 1 or held[0].tag not in CONTAINERS:
             break
@@ -194,13 +201,16 @@ def block_texts(element: Element) -> list[str]:
 
 def main_text(html: str, sample: Element | None = None) -> str:
     """Article text of a page, given the tree of another page of its host, if any."""
-    root = parse(html)
+    elements = parse(html)
     if sample:
-        align(root, sample)
-        root.fixed = False
-        if not slot_text(root):  # a copy of the sample: nothing tells template from text
-            root = parse(html)
-    return "\n".join(block_texts(main_part(root)))
+        for element in align(elements[0], sample)[1]:
+            element.fixed = True
+    measure_slots(elements)
+    if not elements[0].slots:  # a copy of the sample: nothing tells template from text
+        for element in elements:
+            element.fixed = False
+        measure_slots(elements)
+    return "\n".join(block_texts(main_part(elements[0])))
 
 
 def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +220,7 @@ def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if html not in trees:
             if len(trees) >= KNOWN_HOSTS:
                 trees.clear()
-            trees[html] = parse(html)
+            trees[html] = parse(html)[0]
         return trees[html]
 
     for batch in batches:
