@@ -14,14 +14,14 @@ import argparse
 import inspect
 import sys
 
-from shopfloor.plans import (analyses, approx, blocks, cleaning, customers, dashboard,
-                             inventory, refresh, staging, warehouse)
+from shopfloor.plans import (analyses, approx, baskets, blocks, cleaning, corrections, cube,
+                             customers, dashboard, inventory, refresh, staging, warehouse)
 from shopfloor.session import build_session
 from shopfloor.streaming import jobs as streams
 from shopfloor.streaming import upsert
 
 MODULES = [cleaning, warehouse, analyses, dashboard, staging, blocks, approx, inventory,
-           customers, refresh, streams, upsert]
+           customers, corrections, baskets, cube, refresh, streams, upsert]
 
 
 def available_jobs() -> dict[str, object]:

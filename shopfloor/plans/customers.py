@@ -1,6 +1,6 @@
-"""Customer recency, frequency and monetary (RFM) scores.
+"""Customer recency, frequency and monetary (RFM) scores, and purchase cohorts.
 
-Per customer: days from the last dated sale to the latest sale date in the
+RFM, per customer: days from the last dated sale to the latest sale date in the
 data, distinct invoices, and revenue.  Each measure is split into five
 equal-count scores along (measure, customer key) with the distributed tile
 routine, 5 being best: most recent, most frequent, highest spend.  A customer
@@ -9,9 +9,10 @@ with no dated sale has no recency and gets the lowest recency score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopfloor.functions.money import money_sum, percent
 from shopfloor.operators.ranking import add_ntile
 from shopfloor.sources import tables
 from shopfloor.sources.storage import ensure_checkpoint_dir
@@ -44,6 +45,31 @@ def customer_rfm_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_rfm(tables.read(spark, root, tables.FACT))
 
 
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy again, and for how much.
+
+    One row per cohort and month with sales.  Undated sales are left out.  Sales are
+    summed per customer and month first, so a frequent customer is a few rows.
+    """
+    monthly = (fact.where("date_key IS NOT NULL")
+               .groupBy("customer_key", F.trunc("date_key", "MM").alias("month"))
+               .agg(money_sum("revenue").alias("revenue")))
+    cohort = F.min("month").over(Window.partitionBy("customer_key"))
+    groups = (monthly.withColumn("cohort_month", cohort).groupBy("cohort_month", "month")
+              .agg(F.count(F.lit(1)).alias("active_customers"), money_sum("revenue").alias("revenue")))
+    # All customers of a cohort are active in its first month.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_customers")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    return (groups.withColumn("cohort_customers", size.over(Window.partitionBy("cohort_month")))
+            .select("cohort_month", since.alias("months_since"), "cohort_customers", "active_customers",
+                    percent(F.col("active_customers"), F.col("cohort_customers")).alias("retention_pct"),
+                    "revenue"))
+
+
+def customer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_cohorts(tables.read(spark, root, tables.FACT))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------
 
 CUSTOMER_RFM_SQL = """
@@ -64,3 +90,18 @@ SELECT customer_key, CAST(recency_days AS INTEGER) AS recency_days, frequency, m
          AS rfm_cell
 FROM s
 """
+
+CUSTOMER_COHORTS_SQL = """
+WITH s AS (SELECT *, date_trunc('month', date_key) AS month,
+                  date_trunc('month', min(date_key) OVER (PARTITION BY customer_key)) AS cohort
+           FROM wh_fact_sales WHERE date_key IS NOT NULL),
+c AS (SELECT cohort, count(DISTINCT customer_key) AS customers FROM s GROUP BY 1),
+a AS (SELECT cohort, month, count(DISTINCT customer_key) AS active, sum(revenue) AS revenue
+      FROM s GROUP BY 1, 2)
+SELECT CAST(cohort AS DATE) AS cohort_month,
+       CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       customers AS cohort_customers, active AS active_customers,
+       ((active * 20000 + customers) // (2 * customers)) / 100 AS retention_pct,
+       CAST(revenue AS DECIMAL(28,2)) AS revenue
+FROM a JOIN c USING (cohort)
+"""
