@@ -15,12 +15,13 @@ import inspect
 import sys
 
 from shopfloor.plans import (analyses, approx, baskets, blocks, cleaning, corrections, cube,
-                             customers, dashboard, inventory, refresh, staging, warehouse)
+                             customers, dashboard, forecast, increments, inventory, refresh,
+                             staging, warehouse)
 from shopfloor.session import build_session
 from shopfloor.streaming import jobs as streams
 from shopfloor.streaming import upsert
 
-MODULES = [cleaning, warehouse, analyses, dashboard, staging, blocks, approx, inventory,
+MODULES = [cleaning, warehouse, increments, forecast, analyses, dashboard, staging, blocks, approx, inventory,
            customers, corrections, baskets, cube, refresh, streams, upsert]
 
 

@@ -9,6 +9,7 @@ the dimensions and the fact are always rebuilt and replaced together.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 
@@ -22,6 +23,7 @@ from shopfloor.plans import cleaning
 from shopfloor.sources import tables
 from shopfloor.sources.storage import output_root, run_concurrently, write_table
 
+log = logging.getLogger("shopfloor")
 SEGMENT_TILES = 10
 # Pointer to the complete snapshot readers should use.
 CURRENT = "_current_snapshot"
@@ -139,7 +141,64 @@ def check_relationships(fact: DataFrame, dim_product: DataFrame,
         .unionByName(one("fact_sales.customer_key -> dim_customer", "customer_key", dim_customer))
 
 
+def check_star(star: dict[str, DataFrame]) -> DataFrame:
+    """Validate the fact's links to its three dimensions, one row for each.
+
+    ``null_keys`` and ``unmatched_rows`` count fact rows without a key and with
+    one that no dimension row has; ``missed_revenue`` is what reports that join the
+    dimension leave out because of them.  The fact is summed per key before the
+    join, so a hot key costs one row.
+    """
+    def one(name: str, key: str) -> DataFrame:
+        held = star[name].groupBy(F.col(key).alias("held")).count()
+        dim = held.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("dimension_rows"),
+                       F.count_if(F.expr("count > 1 AND held IS NOT NULL")).alias("duplicate_keys"))
+        sales = star["fact_sales"].groupBy(key).agg(F.count("*").alias("n"), F.sum("revenue").alias("revenue"))
+        total = lambda column, test: F.coalesce(F.sum(F.when(F.expr(test), F.col(column))), F.lit(0))
+        links = sales.join(held, F.col(key) == F.col("held"), "left").agg(
+            total("n", f"{key} IS NULL").alias("null_keys"),
+            total("n", f"{key} IS NOT NULL AND held IS NULL").alias("unmatched_rows"),
+            total("revenue", "held IS NULL").cast("decimal(28,2)").alias("missed_revenue"))
+        return dim.crossJoin(links).select(F.lit(f"fact_sales.{key} -> {name}").alias("relationship"), "*")
+
+    return (one("dim_date", "date_key").unionByName(one("dim_product", "product_key"))
+            .unionByName(one("dim_customer", "customer_key")))
+
+
+def same_totals(star: dict[str, DataFrame]) -> bool:
+    """Whether the fact has as many rows and as much revenue as the cleaned lines."""
+    fact, lines = (star[name].agg(F.count("*"), F.sum("revenue")).first() for name in ("fact_sales", "ods_retail"))
+    return fact == lines
+
+
 def store_star(stg: DataFrame, root: str) -> dict[str, str]:
+    """Write a new snapshot of the star (see ``write_star``) and make it the current one;
+    returns the table paths by name."""
+    paths = write_star(stg, root)
+    publish(stg.sparkSession, root, paths)
+    return paths
+
+
+def refresh_validated(stg: DataFrame, root: str) -> DataFrame:
+    """Write a new snapshot of the star and make it the current one only if it is sound.
+
+    Sound means no duplicate dimension key, no unmatched fact row, and the totals of
+    the cleaned lines.  Otherwise the earlier snapshot stays current.  Returns the rows
+    of ``check_star``.
+    """
+    spark = stg.sparkSession
+    paths = write_star(stg, root)
+    star = {name: read_stored(spark, name, path) for name, path in paths.items()}
+    checks = check_star(star)
+    found = checks.collect()
+    if same_totals(star) and not any(r.duplicate_keys or r.unmatched_rows for r in found):
+        publish(spark, root, paths)
+    else:
+        log.error("star at %s is not sound and was not published: %s", root, found)
+    return spark.createDataFrame(found, checks.schema)
+
+
+def write_star(stg: DataFrame, root: str) -> dict[str, str]:
     """Clean, build the three dimensions and the fact, and store all five
     under one new snapshot folder; returns the table paths by name.
 
@@ -171,11 +230,18 @@ def store_star(stg: DataFrame, root: str) -> dict[str, str]:
     dated = fact.withColumn(YEAR_PARTITION, F.year("date_key")).hint("rebalance", YEAR_PARTITION)
     write_table(dated, paths["fact_sales"], partition_by=[YEAR_PARTITION],
                 sort_within=[YEAR_PARTITION, "date_key"])
-    # Readers follow the newest pointer; one is added once its snapshot is
-    # complete, and the earlier ones stay, so there is always one to follow.
+    return paths
+
+
+def publish(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Make a complete snapshot the one that readers use.
+
+    Readers follow the newest pointer; the earlier ones stay, so there is always one
+    to follow.
+    """
+    snap = paths["fact_sales"].rsplit("/", 1)[0]
     spark.createDataFrame([(snap, time.time_ns())], "snapshot string, stored_at bigint").coalesce(1) \
         .write.mode("append").json(f"{root.rstrip('/')}/{CURRENT}")
-    return paths
 
 
 def load_current_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -238,6 +304,11 @@ def build_warehouse_job(spark: SparkSession, root: str, out: str | None = None)
     return spark.createDataFrame(counts.collect(), counts.schema)
 
 
+def validated_warehouse_refresh_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the star from ``retail_lines`` and publish it only if its links and totals are sound."""
+    return refresh_validated(tables.read(spark, root, tables.RAW_LINES), out or output_root(spark, "warehouse"))
+
+
 def relationship_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate dimension keys and unmatched fact rows of the stored star."""
     star = tables.Star.load(spark, root)
@@ -326,6 +397,23 @@ UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
 UNION ALL SELECT 'fact_sales', count(*) FROM ods
 """
 
+_LINKS = [("date_key", "dim_date"), ("product_key", "dim_product"), ("customer_key", "dim_customer")]
+VALIDATED_REFRESH_SQL = f"""
+WITH {_ODS}, {_DUCK_DIM_PRODUCT}, {_DUCK_DIM_CUSTOMER},
+dim_date AS (SELECT DISTINCT invoice_date AS date_key FROM ods WHERE invoice_date IS NOT NULL),
+fact AS (SELECT o.invoice_date AS date_key, p.product_key, c.customer_key, o.revenue
+         FROM ods o LEFT JOIN dim_product p ON o.stock_code = p.stock_code
+         LEFT JOIN dim_customer c ON o.customer_id = c.customer_id)
+""" + " UNION ALL ".join(f"""
+SELECT 'fact_sales.{key} -> {dim}' AS relationship,
+       (SELECT CAST(count(*) AS BIGINT) FROM {dim}) AS dimension_rows,
+       (SELECT CAST(count({key}) - count(DISTINCT {key}) AS BIGINT) FROM {dim}) AS duplicate_keys,
+       CAST(count(*) FILTER ({key} IS NULL) AS BIGINT) AS null_keys,
+       CAST(count(*) FILTER ({key} NOT IN (SELECT {key} FROM {dim})) AS BIGINT) AS unmatched_rows,
+       CAST(coalesce(sum(revenue) FILTER ({key} IS NULL OR {key} NOT IN (SELECT {key} FROM {dim})), 0)
+            AS DECIMAL(28,2)) AS missed_revenue
+FROM fact""" for key, dim in _LINKS)
+
 RELATIONSHIP_CHECK_SQL = """
 SELECT 'fact_sales.product_key -> dim_product' AS relationship,
   (SELECT CAST(count(*) AS BIGINT) FROM (SELECT product_key FROM wh_dim_product
