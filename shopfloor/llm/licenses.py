@@ -1,12 +1,13 @@
-"""Find licence notices in documents with a positional index of rare words.
+"""Find licence notices in documents with a positional index of licence words.
 
 Notices of common licences are the templates.  Each document's licence words
 are kept with their positions.  How many documents hold a word gives its
-weight (IDF).  A document is looked up by the licence words that are rare: a
-template word at the same distance from the template's start as in the
-document is a vote for a notice beginning there.  A notice counts if all words
-of the template's key phrase are in place.  Everything is Spark expressions and
-joins; only documents with licence words take part in a join.
+weight (IDF).  A template word at the same distance from the template's start
+as in the document is a vote for a notice beginning there.  A notice counts if
+all words of the template's key phrase are in place, however common they are.
+Votes are counted per document, so a word that most documents hold is spread
+over all tasks.  Everything is Spark expressions and joins; only documents with
+licence words take part in a join.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ TEMPLATES = {
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 # Words of the templates that are too common in any text to be indexed.
 COMMON = "a all and any by in is of or person terms the this to use with without work".split()
-RARE_SHARE = 0.2  # of the documents; a word in more of them starts no lookup
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -95,15 +95,14 @@ def find_licences(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     held = (rows.where("postings IS NOT NULL").select(F.explode(F.array_distinct("postings.word")).alias("word"))
             .groupBy("word").count())
     index = (template.join(held, "word", "left")
-             .withColumn("df", F.coalesce("count", F.lit(0)))
-             .withColumn("idf", F.log((F.lit(float(total)) + 1) / (F.col("df") + 0.5))).drop("count"))
+             .withColumn("idf", F.log((F.lit(float(total)) + 1) / (F.coalesce("count", F.lit(0)) + 0.5))).drop("count"))
     sums = index.groupBy("label").agg(F.sum("idf").alias("all"), F.count_if("key").alias("keys"))
     index = stored(index.join(sums, "label"))
     votes = (postings.join(F.broadcast(index), "word")
              .groupBy("id", "label", (F.col("at") - F.col("place")).alias("start"))
              .agg(F.sum("idf").alias("idf"), F.count_if("key").alias("key"), F.first("keys").alias("keys"),
-                  F.first("all").alias("all"), F.min(F.col("df") / F.lit(float(max(total, 1)))).alias("rarest")))
-    notices = (votes.where((F.col("key") == F.col("keys")) & (F.col("rarest") <= RARE_SHARE))
+                  F.first("all").alias("all")))
+    notices = (votes.where(F.col("key") == F.col("keys"))
                .groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
                    "label", "start", F.least(F.col("idf") / F.col("all"), F.lit(1.0)).alias("share")))).alias("notices")))
     return (rows.join(notices, "id", "left")
