@@ -2,13 +2,16 @@
 
 Pages of one host share a template.  Each page's tree of elements is aligned
 with that of another page of the host by simple tree matching, which finds the
-largest set of matching elements in the same order.  Elements with equal text
-in both pages are template, the others are slots.  The main text is in the
-smallest part of the page that holds the slots, apart from parts whose element
-or class says that they are no article text, such as menus or adverts.
-
-Each host lends two of its pages for the alignment, so a host with very many
-pages is spread over all tasks.
+largest set of matching elements in the same order.  Text that is equal in both
+pages and stands in most of the host's articles is template, the rest are slots.
+The main text is in the smallest part of the page that holds the slots, apart
+from parts whose element or class says that they are no article text, such as
+menus or adverts.
+
+How many articles hold a text is counted over all pages of the host.  Pages with
+the same longest text are copies of one article and count once, so republished
+articles are not taken for template.  Each host lends two of its pages for the
+alignment, so a host with very many pages is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -18,15 +21,18 @@ from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import read_table
+from shopfloor.llm.common import read_table, stored
 from shopfloor.llm.urls import url_part
 
 DEEPEST = 200  # levels of nesting that are aligned; what lies deeper is compared as a whole
 BROADCAST_BYTES = 64_000_000  # sample pages up to this size are sent to every task
 KNOWN_HOSTS = 2_000  # parsed sample pages a worker keeps
+TEMPLATE_SHARE = 0.7  # of a host's articles that must hold a text of its template
+PASSAGE = 80  # characters; from here on a text that only two articles share may be a quotation
 
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?"
                  r"(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
@@ -61,6 +67,9 @@ class Element:
             words = " ".join(map("".join, MARK.findall(attributes))).lower()
             self.other = bool(words) and not OTHER_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
 
+    def own_text(self) -> str:
+        return " ".join(" ".join(p for p in self.parts if isinstance(p, str)).split())
+
     def children(self) -> list[Element]:
         return [p for p in self.parts if isinstance(p, Element)]
 
@@ -151,11 +160,38 @@ def folded(element: Element) -> list[tuple[list[Element], bool]]:
     return found
 
 
+def own_texts(root: Element) -> Iterator[tuple[Element, str, int]]:
+    """Every element with text of its own, that text and its key.
+
+    Keys of long texts and of texts in articles and sections are odd.
+    """
+    stack = [(root, False)]
+    while stack:
+        element, inside = stack.pop()
+        inside = inside or element.tag in ("article", "main", "section")
+        if text := element.own_text():
+            key = xxhash.xxh64_intdigest(f"{element.tag} {text}".encode("utf-8", "surrogatepass")) >> 2 << 1
+            yield element, text, key + (inside or len(text) >= PASSAGE)
+        stack += [(c, inside) for c in element.children()]
+
+
+def mark_template(elements: list[Element], sample: Element, template: frozenset[int]) -> None:
+    """Mark the elements whose own text is the same in the sample and in the host's template."""
+    for element in align(elements[0], sample)[1]:
+        element.fixed = True
+    for element in elements:  # outer elements first
+        if element.fixed:
+            for child in element.children():
+                child.fixed = True
+    for element, _, key in own_texts(elements[0]):
+        element.fixed = element.fixed and key in template
+
+
 def measure_slots(elements: list[Element]) -> None:
     """Set each element's length of text that is neither template nor of another part."""
     for e in reversed(elements):  # inner elements first
-        e.slots = 0 if e.other or e.fixed else sum(
-            len(p.strip()) if isinstance(p, str) else p.slots for p in e.parts)
+        e.slots = 0 if e.other else sum(
+            p.slots if isinstance(p, Element) else 0 if e.fixed else len(p.strip()) for p in e.parts)
 
 
 def main_part(root: Element) -> Element:
@@ -199,20 +235,52 @@ def block_texts(element: Element) -> list[str]:
     return blocks
 
 
-def main_text(html: str, sample: Element | None = None) -> str:
-    """Article text of a page, given the tree of another page of its host, if any."""
+def main_text(html: str, sample: Element | None = None, template: frozenset[int] = frozenset()) -> str:
+    """Article text of a page, given the tree of another page of its host and the keys
+    of the host's template texts, if any."""
     elements = parse(html)
-    if sample:
-        for element in align(elements[0], sample)[1]:
-            element.fixed = True
+    if sample and template:
+        mark_template(elements, sample, template)
     measure_slots(elements)
-    if not elements[0].slots:  # a copy of the sample: nothing tells template from text
+    if not elements[0].slots:  # nothing tells template from text
         for element in elements:
             element.fixed = False
         measure_slots(elements)
     return "\n".join(block_texts(main_part(elements[0])))
 
 
+def list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's host, the key of its longest text and the keys of all its texts."""
+    for batch in batches:
+        articles, keys = [], []
+        for html in batch.column("_html").to_pylist():
+            found = [(len(text), key) for _, text, key in own_texts(parse(html)[0])]
+            articles.append(max(found, default=(0, 0))[1])
+            keys.append(sorted({key for _, key in found}))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("_host"), pa.array(articles, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+            names=["_site", "article", "keys"])
+
+
+def host_templates(rows: DataFrame) -> DataFrame:
+    """Keys of the texts (``_template``) that most articles of a host (``_site``) hold.
+
+    Every article also holds the key -1, whose count is the number of articles.
+    """
+    texts = rows.select("_host", "_html").mapInArrow(list_texts, "_site string, article bigint, keys array<bigint>")
+    counts = (texts.groupBy("_site", "article").agg(F.min("keys").alias("keys"))
+              .select("_site", F.explode(F.concat(F.array(F.lit(-1).cast("bigint")), "keys")).alias("key"))
+              .groupBy("_site", "key").agg(F.count("*").alias("n")).where("n > 1"))
+    usual = lambda x: (x["n"] >= F.col("articles") * TEMPLATE_SHARE) & (x["key"] >= 0) & (
+        (F.col("articles") > 2) | (x["key"] % 2 == 0))
+    return (counts.groupBy("_site")
+            .agg(F.max("n").alias("articles"), F.collect_list(F.struct("key", "n")).alias("held"))
+            .select("_site", F.transform(F.filter("held", usual), lambda x: x["key"]).alias("_template")))
+
+
+PAGE = ("_html", "_one", "_two", "_template")  # a page, two of its host's pages, the host's template
+
+
 def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     trees: dict[str, Element] = {}
 
@@ -225,10 +293,11 @@ def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         texts = []
-        for html, one, two in zip(*(batch.column(c).to_pylist() for c in ("_html", "_one", "_two"))):
+        for html, one, two, template in zip(*(batch.column(c).to_pylist() for c in PAGE)):
             other = one if one != html else two
-            texts.append(main_text(html or "", tree(other) if other and other != html else None))
-        kept = [i for i, n in enumerate(batch.schema.names) if n not in ("_html", "_one", "_two")]
+            texts.append(main_text(html or "", tree(other) if template and other and other != html else None,
+                                   frozenset(template or ())))
+        kept = [i for i, n in enumerate(batch.schema.names) if n not in PAGE]
         yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(texts, pa.string())],
                                          names=[*(batch.schema.names[i] for i in kept), "text"])
 
@@ -241,9 +310,13 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url",
     """
     rows = pages.select(*keep, F.col(html).alias("_html"), url_part(url, 1).alias("_host"))
     order = F.xxhash64("_html")
-    samples = (rows.where("_host <> '' AND _html <> ''").groupBy(F.col("_host").alias("_of"))
-               .agg(F.min_by("_html", order).alias("_one"), F.max_by("_html", order).alias("_two")))
-    if (samples.agg(F.sum(F.length("_one") + F.length("_two"))).first()[0] or 0) <= BROADCAST_BYTES:
+    hosted = rows.where("_host <> '' AND _html <> ''")
+    templates = stored(host_templates(hosted))
+    samples = (hosted.groupBy(F.col("_host").alias("_of"))
+               .agg(F.min_by("_html", order).alias("_one"), F.max_by("_html", order).alias("_two"))
+               .join(templates, F.col("_of") == F.col("_site"), "left").drop("_site"))
+    size = F.length("_one") + F.length("_two") + 8 * F.coalesce(F.size("_template"), F.lit(0))
+    if (samples.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES:
         samples = F.broadcast(samples)
     joined = rows.join(samples, F.col("_host") == F.col("_of"), "left").drop("_host", "_of")
     kinds = ", ".join(f"`{c}` {dict(pages.dtypes)[c]}" for c in keep)
