@@ -43,12 +43,14 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
              "small span strike strong sub sup time tt u var wbr img br".split())
 CONTAINERS = set("html body div section main article table tbody tr td center".split())
-# Elements and words of class, id and role that mark parts outside the article.
+# Elements, and names in class, id and role made of these words alone, that mark parts outside the article.
 OTHER_PARTS = set("aside button dialog footer form head header menu nav select".split())
 OTHER_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
                   "complementary consent contentinfo cookie cookies disqus footer header login masthead menu "
                   "modal nav navbar navigation newsletter notice pager pagination popup promo "
                   "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+WHOLE = set("html body main article".split())  # never outside the article, whatever their class
+HEAD_PARTS = set("base link meta".split())  # anything else ends an open head
 # An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
@@ -63,9 +65,10 @@ class Element:
         self.tag, self.parts, self.fixed = tag, [], False
         self.content = self.slots = 0  # hash of what it holds; length of its slots' text
         self.other = tag in OTHER_PARTS
-        if attributes and not self.other:
-            words = " ".join(map("".join, MARK.findall(attributes))).lower()
-            self.other = bool(words) and not OTHER_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+        if attributes and not self.other and tag not in WHOLE:
+            names = " ".join(map("".join, MARK.findall(attributes))).lower().split()
+            self.other = any(words and OTHER_WORDS.issuperset(words)
+                             for words in (re.findall(r"[a-z]+", name) for name in names))
 
     def own_text(self) -> str:
         return " ".join(" ".join(p for p in self.parts if isinstance(p, str)).split())
@@ -83,6 +86,8 @@ def parse(html: str) -> list[Element]:
     elements, open_elements, at = [root], [root], 0
     for m in TAG.finditer(html):
         if m.start() > at:
+            if open_elements[-1].tag == "head" and html[at:m.start()].strip():
+                open_elements.pop()
             open_elements[-1].parts.append(html[at:m.start()])
         at = m.end()
         if not m[3]:
@@ -94,6 +99,8 @@ def parse(html: str) -> list[Element]:
                     del open_elements[i:]
                     break
             continue
+        if open_elements[-1].tag == "head" and tag not in HEAD_PARTS:
+            open_elements.pop()
         ended = ENDS.get(tag) or (() if tag in INLINE else {"p"})
         for i in range(len(open_elements) - 1, 0, -1):
             if open_elements[i].tag in ended:
@@ -106,6 +113,8 @@ def parse(html: str) -> list[Element]:
         elements.append(new)
         if tag not in VOID and not m[4].endswith("/"):
             open_elements.append(new)
+    if open_elements[-1].tag == "head" and html[at:].strip():
+        open_elements.pop()
     open_elements[-1].parts.append(html[at:])
     for e in reversed(elements):  # inner elements first
         e.content = hash(tuple(p if isinstance(p, str) else p.content for p in e.parts))
@@ -194,6 +203,19 @@ def measure_slots(elements: list[Element]) -> None:
             p.slots if isinstance(p, Element) else 0 if e.fixed else len(p.strip()) for p in e.parts)
 
 
+def keep_wrappers(elements: list[Element]) -> None:
+    """An element with inner blocks that holds most of the page's slots is no other part.
+
+    Text of links doesn't count, so that a long menu stays one.
+    """
+    for e in reversed(elements):  # inner elements first
+        e.slots = 0 if e.tag == "a" else sum(
+            p.slots if isinstance(p, Element) else 0 if e.fixed else len(p.strip()) for p in e.parts)
+    for e in elements:
+        if e.other and 2 * e.slots > elements[0].slots and blocks_of(e):
+            e.other = False
+
+
 def main_part(root: Element) -> Element:
     """The smallest container that holds all slots; articles are never taken apart."""
     part = root
@@ -241,10 +263,12 @@ def main_text(html: str, sample: Element | None = None, template: frozenset[int]
     elements = parse(html)
     if sample and template:
         mark_template(elements, sample, template)
+    keep_wrappers(elements)
     measure_slots(elements)
     if not elements[0].slots:  # nothing tells template from text
         for element in elements:
             element.fixed = False
+        keep_wrappers(elements)
         measure_slots(elements)
     return "\n".join(block_texts(main_part(elements[0])))
 
