@@ -12,11 +12,13 @@ Three steps:
    model and the usual disguises make likeliest.  The restored words are then
    looked up in the lexicon, like plain ones.
 
-A document's score is that of its most telling word.
+A document's score is that of its most telling word, or what several different
+words say together that are too weak alone, such as the forms of one stem.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections import Counter
@@ -36,7 +38,8 @@ TRAINING_ROWS = 10_000  # labelled documents the lexicon is learned from, at mos
 PREFIXES = (4, 5, 6)
 EVIDENCE = 20.0  # least log-likelihood ratio of a lexicon entry against chance
 LEAST_DOCUMENTS = 3  # toxic documents that must hold a lexicon entry
-LEAST_SHARE = 0.9  # of a lexicon entry's occurrences that must be in toxic documents
+LEAST_SHARE = 0.9  # of an entry's occurrences that must be in toxic documents for it to count alone
+HINT_SHARE = 0.5  # the same for entries that count only together with other words
 KNOWN_WORDS = 500_000  # words whose scores a worker keeps at once
 LETTERS = 27  # a to z, and 0 for everything else
 
@@ -210,12 +213,24 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> dict[str, float]:
+def hint(t: int, c: int, docs_t: int, docs_c: int, n: list[int]) -> tuple[float, float, float]:
+    """Log-odds of a toxic document, and what the first and each further word of an entry add.
+
+    The entry has ``t`` words in ``docs_t`` toxic and ``c`` in ``docs_c`` clean documents.
+    The number of words in a document that has any is taken as geometrically distributed.
+    """
+    end_t, end_c = (docs_t + 1) / (t + 2), (docs_c + 1) / (c + 2)  # chance that no further word follows
+    first = math.log((docs_t + 0.5) / n[1] * end_t) - math.log((docs_c + 0.5) / n[0] * end_c)
+    return math.log(n[1] / n[0]), first, math.log((1 - end_t) / (1 - end_c))
+
+
+def learn_lexicon(docs: DataFrame, labels: DataFrame,
+                  max_rows: int = TRAINING_ROWS) -> dict[str, float | tuple[float, float, float]]:
     """Toxicity of words and word beginnings, from at most ``max_rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null are left
     out.  An entry's score is the toxic documents' share of its occurrences, counted
-    once for each different word in a document.  Only entries tied to the label beyond chance are kept, so few labels
+    once for each different word in a document; weaker entries have a ``hint`` instead.  Only entries tied to the label beyond chance are kept, so few labels
     give a small lexicon, and none an empty one.
     """
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -231,29 +246,42 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
     counts = (without_copies(rows).select("text", "toxic").mapInArrow(count_features, "feature string, n bigint, docs bigint, toxic bigint")
               .groupBy("feature").agg(F.sum(F.col("n") * F.col("toxic")).alias("t"),
                                       F.sum(F.col("n") * (1 - F.col("toxic"))).alias("c"),
-                                      F.sum(F.col("docs") * F.col("toxic")).alias("docs")))
+                                      F.sum(F.col("docs") * F.col("toxic")).alias("docs"),
+                                      F.sum(F.col("docs") * (1 - F.col("toxic"))).alias("clean")))
     share = n[1] / sum(n)
     part = F.col("t") / (F.col("t") + F.col("c"))
     gain = 2 * (F.col("t") * F.log(part / share) + F.when(F.col("c") > 0, F.col("c") * F.log(
         (1 - part) / (1 - share))).otherwise(0))
-    found = {r.feature: (r.t, r.t / (r.t + r.c + 1)) for r in
-             counts.where((F.col("docs") >= LEAST_DOCUMENTS) & (gain > EVIDENCE) & (part >= LEAST_SHARE))
-             .collect()}
+    rows = (counts.where((F.col("docs") >= LEAST_DOCUMENTS) & (gain > EVIDENCE) & (part >= HINT_SHARE))
+            .withColumn("gain", gain).collect())
+    found = {r.feature: (r.t, r.t / (r.t + r.c + 1)) for r in rows if r.t >= LEAST_SHARE * (r.t + r.c)}
     # A beginning that one word accounts for says nothing about other words.
     whole = Counter()
     for word, (t, _) in found.items():
         if not word.endswith("-"):
             for prefix in list(features(word))[1:]:
                 whole[prefix] = max(whole[prefix], t)
-    return {w: round(p, 4) for w, (t, p) in found.items() if not 0.8 * t <= whole[w]}
+    hints: dict[str, tuple[float, float, float]] = {}
+    for r in sorted(rows, key=lambda r: (-r.gain, -len(r.feature), r.feature)):
+        stem = r.feature.rstrip("-")
+        nested = any(stem.startswith(h.rstrip("-")) or h.startswith(stem) for h in hints)
+        if r.feature not in found and not nested and not 0.8 * r.t <= whole[r.feature]:
+            hints[r.feature] = hint(r.t, r.c, r.docs, r.clean, n)
+    # A form of a stem that clean documents use too says no more than the stem.
+    stems = tuple(h[:-1] for h in hints if h.endswith("-"))
+    return {w: round(p, 4) for w, (t, p) in found.items()
+            if not 0.8 * t <= whole[w] and not w.startswith(stems)} | hints
 
 
 class Scorer:
     """Scores texts; keeps the scores of words it has seen."""
 
-    def __init__(self, model: np.ndarray, lexicon: dict[str, float]):
-        self.model, self.lexicon, self.known = model, lexicon, {}
-        self.whole = [w for w in lexicon if not w.endswith("-")]
+    def __init__(self, model: np.ndarray, lexicon: dict[str, float | tuple[float, float, float]]):
+        self.model, self.known = model, {}
+        self.lexicon = {w: p for w, p in lexicon.items() if not isinstance(p, tuple)}
+        self.hints = {w: p for w, p in lexicon.items() if isinstance(p, tuple)}
+        self.hinting: dict[str, list[tuple[str, str]]] = {}  # known words' plain words with their hints
+        self.whole = [w for w in self.lexicon if not w.endswith("-")]
         self.squeezed = {TWICE.sub(r"\1", w) for w in self.whole}
 
     def plain_score(self, word: str) -> float:
@@ -261,11 +289,25 @@ class Scorer:
 
     def word_score(self, word: str) -> float:
         low = plain(word)
-        score = self.plain_score(low)
+        score, words = self.plain_score(low), [low]
         if not score and (DISGUISED.search(low) or TWICE.sub(r"\1", low) in self.squeezed):
-            score = max(map(self.plain_score, restore(low, self.model)), default=0.0)
+            words = restore(low, self.model)
+            score = max(map(self.plain_score, words), default=0.0)
+        if found := [(w, f) for w in words for f in features(w) if f in self.hints]:
+            self.hinting[word] = found
         return score
 
+    def joint_score(self, words: set[str]) -> float:
+        """Chance of a toxic document by its different weak words; a single one counts for nothing."""
+        found = {pair for word in words if word in self.hinting for pair in self.hinting[word]}
+        if len({word for word, _ in found}) < 2:
+            return 0.0
+        odds = 0.0
+        for entry, n in Counter(entry for _, entry in found).items():
+            prior, first, more = self.hints[entry]
+            odds += first + (n - 1) * more
+        return 1 / (1 + math.exp(-max(-50.0, min(50.0, prior + odds))))
+
     def score(self, text: str) -> float:
         words = set(text.split())
         best = 0.0
@@ -275,12 +317,15 @@ class Scorer:
                 found = self.known[word] = self.word_score(word)
             if found > best:
                 best = found
+        if self.hinting:
+            best = max(best, self.joint_score(words))
         for spaced in SPACED_LETTERS.findall(text):
             # Where every letter stands alone, nothing shows where a word begins.
             letters = "".join(restore(spaced.lower(), self.model))
             best = max([best, *(self.lexicon[w] for w in self.whole if w in letters)])
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
+            self.hinting.clear()
         return best
 
 
@@ -292,7 +337,8 @@ def score_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.Reco
                                          names=[*batch.schema.names, "score"])
 
 
-def score_documents(docs: DataFrame, model: np.ndarray, lexicon: dict[str, float]) -> DataFrame:
+def score_documents(docs: DataFrame, model: np.ndarray,
+                    lexicon: dict[str, float | tuple[float, float, float]]) -> DataFrame:
     """``docs`` with a toxicity ``score`` from 0 to 1; null and empty texts score 0.
 
     An existing column called ``score`` is replaced.
