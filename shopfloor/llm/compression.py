@@ -32,6 +32,7 @@ SYMBOL = 9  # bits of a symbol; a sequence of context and symbol is one integer
 LOCAL = 3  # contexts that end in the same 3 symbols are priced together
 KNOWN_SEQUENCES = 2 ** 21  # sequences and words sent to all tasks
 KNOWN_WORDS = 2 ** 19
+HELD = 4_000_000  # sequences that a task counts before it passes them on
 SMOOTHING = 0.1
 
 
@@ -40,7 +41,7 @@ def last(symbols: int) -> int:
     return (1 << SYMBOL * symbols) - 1
 
 
-def sequences(texts: list[bytes], size: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def sequences(texts: list[bytes], size: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every symbol of the texts with the ``ORDER`` symbols before it, and its text's place.
 
     They come in parts of ``size`` symbols, so that a very long text needs little memory.
@@ -63,10 +64,15 @@ def sequences(texts: list[bytes], size: int = 4_000_000) -> Iterator[tuple[np.nd
 def count_sequences(texts: DataFrame) -> DataFrame:
     """How often each sequence of ``ORDER`` symbols and one more occurs in ``text``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n = np.empty(0, np.int64), np.empty(0, np.int64)
         for block in text_blocks(batches, "text"):
-            for found, _ in sequences(block.column("text").to_pylist()):
-                yield pa.RecordBatch.from_arrays(
-                    list(map(pa.array, np.unique(found, return_counts=True))), names=["sequence", "n"])
+            parts = [np.unique(part, return_counts=True) for part, _ in sequences(block.column("text").to_pylist())]
+            found, place = np.unique(np.concatenate([found, *(p[0] for p in parts)]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n, *(p[1] for p in parts)])).astype(np.int64)
+            if len(found) > HELD:
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["sequence", "n"])
+                found, n = found[:0], n[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["sequence", "n"])
 
     return texts.select("text").mapInArrow(work, "sequence bigint, n bigint").groupBy("sequence").agg(F.sum("n").alias("n"))
 
@@ -83,9 +89,9 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows with the highest ``n``, at most ``limit``: those above the lowest power
-    of the square root of 2 that leaves few enough."""
-    step = F.floor(F.log2(F.col("n").cast("double")) * 2)
+    """The rows with the highest ``n``, at most ``limit``.  Rows whose ``n`` lie within
+    a few per cent of each other are taken or left together."""
+    step = F.floor(F.log2(F.col("n").cast("double")) * 16)
     total, least = 0, 0
     for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
         total += row["count"]
@@ -252,9 +258,9 @@ def score_texts(docs: DataFrame, trained: Column, text: str = "text", id_column:
     ).withColumn("row", F.monotonically_increasing_id()))
     rare_words = (scored.select("row", F.explode("words").alias("word")).join(words_, "word", "left").groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more_base"), F.count("n").alias("more_known")))
-    asked = stored(scored.select("row", F.explode("sequences").alias("sequence")).groupBy("row", "sequence").count())
-    rare_sequences = (asked.join(price_sequences(sequences_, asked), "sequence").groupBy("row")
-                      .agg(F.sum(F.col("log_p") * F.col("count")).alias("more_score")))
+    asked = scored.select("row", F.explode("sequences").alias("sequence"))
+    rare_sequences = (asked.join(price_sequences(sequences_, asked.select("sequence").distinct()), "sequence")
+                      .groupBy("row").agg(F.sum("log_p").alias("more_score")))
     more = lambda name: F.coalesce(name, F.lit(0))
     smoothed_total = float(np.log10(train_tokens + SMOOTHING * (distinct + 1)))
     return (scored.drop("words", "sequences").join(rare_words, "row", "left").join(rare_sequences, "row", "left").select(
