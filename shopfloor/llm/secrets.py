@@ -10,6 +10,9 @@ allow-list knows the string as harmless.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +30,12 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
 # Class of a string: pattern and least entropy of a window, in bits per character.
 CLASSES = [(r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", 4.1), (r"^[^0-9]+$", 4.1), (r".", 3.7)]
-# Strings that look random and are none: plain words, words joined by signs, numbers, UUIDs,
-# placeholders and runs of the alphabet.
-ALLOWED = (r"^[A-Z]?[a-z]+$|^[A-Z]+$|^([A-Za-z]?[a-z]*[0-9]{0,4}[-_/+]+)+[A-Za-z]?[a-z]*[0-9]{0,4}$|^[0-9_/+-]+$|"
+# Strings that look random and are none: plain words, numbers, UUIDs, placeholders and runs of the
+# alphabet.  So are words joined by signs, that is strings with a sign and without what no such word has.
+ALLOWED = (r"^[A-Z]?[a-z]+$|^[A-Z]+$|^[0-9_/+-]+$|"
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|"
            r"(?i)example|placeholder|abcdefgh|12345678|(.)\2{5}")
+NO_JOINED_WORDS = r"[A-Za-z0-9][A-Z]|[0-9][a-z]|[0-9]{5}"
 
 SPAN = "array<struct<start:int,rank:int,end:int>>"
 
@@ -55,9 +59,9 @@ def spans(text: Column, pattern: str, rank: int) -> Column:
                   ).otherwise(F.array().cast(SPAN))
 
 
-def weight(n: Column) -> Column:
-    """A count's part of the entropy sum."""
-    return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def random_stretch(string: Column) -> Column:
@@ -66,33 +70,40 @@ def random_stretch(string: Column) -> Column:
     limit = F.lit(0.0)
     for pattern, bits in reversed(CLASSES):
         limit = F.when(F.regexp_like(string, F.lit(pattern)), bits).otherwise(limit)
-
-    def step(s: Column, i: Column) -> Column:
-        code = lambda at: F.ascii(F.substr(string, at + 1, F.lit(1)))
-        new, old = code(i), F.when(i >= WINDOW, code(i - WINDOW)).otherwise(-1)
-        more = F.get(s["counts"], new)
-        less = F.coalesce(F.get(s["counts"], old), F.lit(0)) + (old == new).cast("int")
-        total = s["total"] + weight(more + 1) - weight(more) + weight(less - 1) - weight(less)
-        hot = (i >= WINDOW - 1) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= limit)
-        return F.struct(
-            F.transform(s["counts"], lambda n, k: n + (k == new).cast("int") - (k == old).cast("int")).alias("counts"),
-            total.alias("total"),
-            F.when(hot & s["first"].isNull(), i - WINDOW + 1).otherwise(s["first"]).alias("first"),
-            F.when(hot, i + 1).otherwise(s["last"]).alias("last"))
-
-    none = F.lit(None).cast("int")
-    begin = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
-                     none.alias("first"), none.alias("last"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(string) - 1), begin, step)
+    # n * log2(n): what a character that stands n times in the window adds to the sum.
+    weights = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 1)))
+    gain = lambda n: F.get(weights, n + 1) - F.get(weights, n)
+
+    def slide(characters: Column, limit: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            # The window without the character that leaves it and the one that enters.
+            rest = F.slice(characters, F.greatest(i - WINDOW + 2, F.lit(1)), F.least(i, F.lit(WINDOW - 1)))
+            count = lambda at: named(F.get(characters, at), lambda c: F.size(F.filter(rest, lambda x: x == c)))
+            total = s["total"] + gain(count(i)) - F.when(i >= WINDOW, gain(count(i - WINDOW))).otherwise(0.0)
+            return named(total, lambda total: named(
+                (i >= WINDOW - 1) & (math.log2(WINDOW) - total / WINDOW >= limit), lambda hot: F.struct(
+                    total.alias("total"),
+                    F.when(hot & s["first"].isNull(), i - WINDOW + 1).otherwise(s["first"]).alias("first"),
+                    F.when(hot, i + 1).otherwise(s["last"]).alias("last"))))
+
+        none = F.lit(None).cast("int")
+        begin = F.struct(F.lit(0.0).alias("total"), none.alias("first"), none.alias("last"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(characters) - 1), begin, step)
+
+    return named(F.struct(F.split(string, "").alias("characters"), limit.alias("limit")),
+                 lambda x: slide(x["characters"], x["limit"]))
 
 
 def entropy_spans(text: Column, candidates: Column) -> Column:
     """Random-looking stretches of the candidate strings that the allow-list doesn't know."""
     def look(span: Column) -> Column:
+        def search(string: Column) -> Column:
+            joined = F.regexp_like(string, F.lit("[-_/+]")) & ~F.regexp_like(string, F.lit(NO_JOINED_WORDS))
+            return F.when(~joined & ~F.regexp_like(string, F.lit(ALLOWED)), random_stretch(string))
         string = F.substr(text, span["start"] + 1, span["end"] - span["start"])
-        found = F.when(~F.regexp_like(string, F.lit(ALLOWED)), random_stretch(string))
-        return F.struct((span["start"] + found["first"]).alias("start"), span["rank"].alias("rank"),
-                        (span["start"] + found["last"]).alias("end"))
+        return named(named(string, search), lambda found: F.struct(
+            (span["start"] + found["first"]).alias("start"), span["rank"].alias("rank"),
+            (span["start"] + found["last"]).alias("end")))
     return F.filter(F.transform(candidates, look), lambda s: s["start"].isNotNull())
 
 
