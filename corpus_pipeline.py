@@ -7,11 +7,13 @@ documents are written as Parquet, so a stage never repeats the work before it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import decontamination, packing, secrets, simhash, toxicity
-from shopfloor.llm.common import read_table
+from shopfloor.llm.common import read_table, stored
 from shopfloor.sources.storage import output_root
 
 
@@ -25,10 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Of repeated rows with that id, the first stored one stays.
+    Of repeated rows with that id, the first stored one stays.  The rows are stored with
+    their numbers, so that every later step sees the same ones.
     """
     row = F.monotonically_increasing_id()
-    numbered = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", row.alias("row")).alias("id"))
+    numbered = stored(docs.select(F.struct("*").alias("doc"), F.struct("doc_id", row.alias("row")).alias("id")))
     groups = simhash.near_duplicate_groups(numbered.select("id", "doc.text"), id_column="id")
     first = groups.where("id = component_id").select("id")
     return numbered.join(first, "id").select("doc.*")
@@ -59,8 +62,11 @@ STAGES = [("toxicity", drop_toxic), ("near duplicates", drop_near_duplicates),
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the stored documents and return the packed sequences."""
-    docs, out = read_table(spark, root, "documents"), output_root(spark, "corpus")
+    """Apply all stages to the stored documents and return the packed sequences.
+
+    Every run writes to a folder of its own, so earlier results stay.
+    """
+    docs, out = read_table(spark, root, "documents"), f"{output_root(spark, 'corpus')}/{uuid.uuid4().hex[:12]}"
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, root).write.parquet(f"{out}/{i}")
         docs = spark.read.parquet(f"{out}/{i}")
