@@ -10,6 +10,7 @@ boundaries only.  Each task packs its own documents; no shuffle is needed.
 from __future__ import annotations
 
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -27,30 +28,43 @@ END_OF_TEXT = 1
 STREAM = 2_000_000  # ids cut at once; the last window of each such stream is padded
 STEP = 64  # ids between the cuts allowed inside a sentence
 SENTENCE_CUT, INNER_CUT = 4, 24  # penalties, in ids of padding
-KNOWN_WORDS = 400_000  # words whose ids a worker keeps at once
+KNOWN_WORDS = 400_000  # words whose ids a worker keeps, once or twice over
+WORD_END = re.compile("(?<=[a-zA-Z])(?=[.,] )")
 
 
 class WordIds:
     """Token ids by white-space separated word.
 
-    The tokenizer drops white space and never joins words across it, so a word
-    has the same ids in every text and need be encoded only once.
+    The tokenizer drops white space and never joins words across it, nor a letter
+    with a comma or full stop, so a word has the same ids in every text.  Frequent
+    words are encoded only once: when ``KNOWN_WORDS`` are known, those not met again
+    before the next time are forgotten.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.before = Tokenizer.from_file(path), {}, {}
         ends = map(self.tokenizer.token_to_id, (".</w>", "!</w>", "?</w>"))
         self.sentence_ends = [i for i in ends if i is not None]
+        upper, lower = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in "Aa")
+        self.ignores_case = upper == lower
+
+    def split(self, text: str) -> list[str]:
+        if self.ignores_case:
+            text = text.encode().lower().decode()  # A-Z only
+        return WORD_END.sub(" ", text).replace("\n", " ").split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(set().union(*split))
+        split = list(map(self.split, texts))
+        missing = set().union(*split).difference(self.known)
+        self.known.update((w, self.before[w]) for w in missing if w in self.before)
+        new = [w for w in missing if w not in self.before]
         for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = np.array(ids.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.before = {}, self.known
+        return encoded
 
 
 WORD_IDS: dict[str, WordIds] = {}  # by tokenizer file, kept for a worker's later tasks
