@@ -35,7 +35,9 @@ TEMPLATE_SHARE = 0.7  # of a host's articles that must hold a text of its templa
 PASSAGE = 80  # characters; from here on a text that only two articles share may be a quotation
 
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?"
-                 r"(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+                 r"(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9:-]*)"
+                 # As in browsers, a quote counts only after an equals sign.
+                 r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?][^>]*>",
                  re.S | re.I)
 MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -43,12 +45,16 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
              "small span strike strong sub sup time tt u var wbr img br".split())
 CONTAINERS = set("html body div section main article table tbody tr td center".split())
-# Elements, and names in class, id and role made of these words alone, that mark parts outside the article.
+# Elements, and words in names (class, id and role), that mark parts outside the article.
 OTHER_PARTS = set("aside button dialog footer form head header menu nav select".split())
 OTHER_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
                   "complementary consent contentinfo cookie cookies disqus footer header login masthead menu "
                   "modal nav navbar navigation newsletter notice pager pagination popup promo "
                   "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Words that may stand beside those in a name; with any other word, the name means something else.
+BESIDE_OTHER = set("area bar block body bottom box global inner item items left link links list page posts primary "
+                   "reader reply right secondary section site slot text thread top unit user".split())
+NEVER_AROUND = set("comment comments contentinfo disqus footer".split())  # parts that never enclose the article
 WHOLE = set("html body main article".split())  # never outside the article, whatever their class
 HEAD_PARTS = set("base link meta".split())  # anything else ends an open head
 # An opening tag ends an open element of these kinds.
@@ -59,16 +65,17 @@ ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td",
 class Element:
     """An element with its parts in order: texts and other elements."""
 
-    __slots__ = ("tag", "other", "parts", "fixed", "content", "slots")
+    __slots__ = ("tag", "other", "firm", "parts", "fixed", "content", "slots")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.parts, self.fixed = tag, [], False
         self.content = self.slots = 0  # hash of what it holds; length of its slots' text
-        self.other = tag in OTHER_PARTS
-        if attributes and not self.other and tag not in WHOLE:
+        self.other, self.firm = tag in OTHER_PARTS, tag in NEVER_AROUND
+        if attributes and tag not in WHOLE:
             names = " ".join(map("".join, MARK.findall(attributes))).lower().split()
-            self.other = any(words and OTHER_WORDS.issuperset(words)
-                             for words in (re.findall(r"[a-z]+", name) for name in names))
+            for words in (set(re.findall(r"[a-z]+", name)) for name in names):
+                if words & OTHER_WORDS and words <= OTHER_WORDS | BESIDE_OTHER:
+                    self.other, self.firm = True, self.firm or bool(words & NEVER_AROUND)
 
     def own_text(self) -> str:
         return " ".join(" ".join(p for p in self.parts if isinstance(p, str)).split())
@@ -203,13 +210,14 @@ def measure_slots(elements: list[Element]) -> None:
             p.slots if isinstance(p, Element) else 0 if e.fixed else len(p.strip()) for p in e.parts)
 
 
-def keep_wrappers(elements: list[Element]) -> None:
+def keep_wrappers(elements: list[Element], any_kind: bool = False) -> None:
     """An element with inner blocks that holds most of the page's slots is no other part.
 
-    Text of links doesn't count, so that a long menu stays one.
+    Text of links doesn't count, so that a long menu stays one.  Nor do comments and
+    footers, however long, unless ``any_kind`` is set because nothing else is left.
     """
     for e in reversed(elements):  # inner elements first
-        e.slots = 0 if e.tag == "a" else sum(
+        e.slots = 0 if e.tag == "a" or e.firm and not any_kind else sum(
             p.slots if isinstance(p, Element) else 0 if e.fixed else len(p.strip()) for p in e.parts)
     for e in elements:
         if e.other and 2 * e.slots > elements[0].slots and blocks_of(e):
@@ -265,6 +273,9 @@ def main_text(html: str, sample: Element | None = None, template: frozenset[int]
         mark_template(elements, sample, template)
     keep_wrappers(elements)
     measure_slots(elements)
+    if not elements[0].slots:
+        keep_wrappers(elements, any_kind=True)
+        measure_slots(elements)
     if not elements[0].slots:  # nothing tells template from text
         for element in elements:
             element.fixed = False
