@@ -14,15 +14,16 @@ import argparse
 import inspect
 import sys
 
-from shopfloor.plans import (analyses, approx, baskets, blocks, cleaning, corrections, cube,
-                             customers, dashboard, forecast, increments, inventory, refresh,
-                             staging, warehouse)
+from shopfloor.plans import (activity, analyses, approx, baskets, blocks, cleaning, corrections,
+                             cube, customers, dashboard, forecast, history, increments, inventory,
+                             lifetime, outliers, refresh, spelling, staging, warehouse)
 from shopfloor.session import build_session
 from shopfloor.streaming import jobs as streams
 from shopfloor.streaming import upsert
 
 MODULES = [cleaning, warehouse, increments, forecast, analyses, dashboard, staging, blocks, approx, inventory,
-           customers, corrections, baskets, cube, refresh, streams, upsert]
+           customers, history, activity, lifetime, outliers, spelling, corrections, baskets, cube, refresh,
+           streams, upsert]
 
 
 def available_jobs() -> dict[str, object]:
