@@ -14,16 +14,17 @@ import argparse
 import inspect
 import sys
 
-from shopfloor.plans import (activity, analyses, approx, baskets, blocks, cleaning, corrections,
-                             cube, customers, dashboard, forecast, history, increments, inventory,
-                             lifetime, outliers, refresh, spelling, staging, warehouse)
+from shopfloor.plans import (activity, analyses, approx, baskets, blocks, bridge, cleaning, compaction,
+                             corrections, cube, customers, dashboard, forecast, history, increments,
+                             inventory, lifetime, outliers, refresh, reorder, spelling, staging,
+                             versions, warehouse)
 from shopfloor.session import build_session
+from shopfloor.streaming import alerts, upsert
 from shopfloor.streaming import jobs as streams
-from shopfloor.streaming import upsert
 
 MODULES = [cleaning, warehouse, increments, forecast, analyses, dashboard, staging, blocks, approx, inventory,
            customers, history, activity, lifetime, outliers, spelling, corrections, baskets, cube, refresh,
-           streams, upsert]
+           reorder, bridge, versions, compaction, streams, upsert, alerts]
 
 
 def available_jobs() -> dict[str, object]:
