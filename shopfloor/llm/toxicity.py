@@ -18,6 +18,7 @@ words say together that are too weak alone, such as the forms of one stem.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 import unicodedata
@@ -50,11 +51,14 @@ STAND_INS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
 SEPARATORS = " .-_'~,"
 # Log-likelihoods of the disguises, and of a word ending inside what looks like one.
 SUBSTITUTED, REPEATED, DOUBLED, SPACED, MASKED, BROKEN = -1.0, -0.5, -5.0, -0.5, -2.0, -6.0
+LONGEST_MASK = 12  # stars in a row; more stand between words, not for letters
+GUESSES = 1_000  # likeliest beginnings that are followed up where every letter is possible
 
 SPACED_LETTERS = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|])(?:[ .\-_*~](?:[^\W_]|[@$!|])){2,}(?![^\W_])")
 DISGUISED = re.compile(r"[^\W\d_][\d@$!|+(€£.\-_*~]+[^\W\d_]|^[\d@$!|(€£]{1,3}[^\W\d_]|"
                        r"[^\W\d_][\d@$!|+€£]{1,3}$|([^\W\d_])\1\1")
 TWICE = re.compile(r"(.)\1+")
+LONG_ROW = re.compile(rf"\*{{{LONGEST_MASK + 1},}}")
 EDGE = ".,;:?()[]{}<>\"'`…»«¡¿*#%&~=/\\"
 
 
@@ -113,6 +117,7 @@ def readings(word: str) -> Iterator[list[tuple[int, float]]]:
     Class -1 leaves the character out, 0 ends a word there.
     """
     last = ""
+    rows = {i for m in LONG_ROW.finditer(word) for i in range(*m.span())}
     for i, ch in enumerate(word):
         letter = int(CLASS[ord(ch)]) if ord(ch) < len(CLASS) else 0
         if letter:
@@ -124,6 +129,8 @@ def readings(word: str) -> Iterator[list[tuple[int, float]]]:
             found = [(ord(x) - 96, SUBSTITUTED) for x in STAND_INS[ch]] + [(0, BROKEN)]
             if ch == last:
                 found.append((-1, DOUBLED))
+        elif i in rows:
+            found = [(0, 0.0)]
         elif ch == "*":  # a masked letter, or one more separator
             found = [(-1, SPACED), (0, BROKEN), *((x, MASKED) for x in range(1, LETTERS))]
         elif ch in SEPARATORS:
@@ -139,6 +146,8 @@ def restore(word: str, model: np.ndarray) -> list[str]:
     paths = {0: (0.0, "")}  # by the last three letters
     for options in readings(word):
         new: dict[int, tuple[float, str]] = {}
+        if len(options) > LETTERS and len(paths) > GUESSES:
+            paths = dict(heapq.nlargest(GUESSES, paths.items(), key=lambda path: path[1]))
         for context, (score, text) in paths.items():
             for letter, cost in options:
                 after, total, longer = context, score + cost, text

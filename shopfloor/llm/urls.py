@@ -5,6 +5,11 @@ hosts: a personalised PageRank starts from hosts with allowed pages and follows
 links, another starts from hosts with blocked pages and goes against them, since
 a host that links to blocked pages is suspect itself.  A host's other pages are
 blocked if its distrust passes a threshold and outweighs its trust.
+
+Both scores run from 0 to 1: what a host takes over is the mean of its neighbours'
+scores, and only for the share of its pages that no rule decides.  Anybody can get a
+link from a good host, so trust is averaged as if one more, unknown host linked here.
+A single good link thus never clears a host that links to blocked pages only.
 """
 
 from __future__ import annotations
@@ -49,21 +54,25 @@ def rule_verdict(rule: str, rules: dict[str, str]) -> Column:
 
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Personalised PageRank: ``host``, ``score`` from ``seeds`` (host, seed) along
-    ``links`` (a, b, share).  Links are summed by pair of hosts, so a busy host has no
-    more rows than it has neighbours."""
+    """Personalised PageRank: ``host``, ``score`` from ``seeds`` (host, seed, known) along
+    ``links`` (a, b, share), where ``known`` is the share of a host's pages with a rule.
+
+    A score is the host's ``seed`` plus, for the pages without a rule, what its links bring
+    in.  Links are summed by pair of hosts, so a busy host has no more rows than it has
+    neighbours.
+    """
     scores = stored(seeds.select("host", F.col("seed").alias("score")))
     while True:
         passed = (links.join(scores, links.a == scores.host)
                   .groupBy("b").agg(F.sum(F.col("share") * F.col("score")).alias("got")))
         new = stored(seeds.join(passed, seeds.host == passed.b, "left").select(
-            "host", (F.col("seed") * (1 - FOLLOWED)
-                     + FOLLOWED * F.coalesce("got", F.lit(0.0))).alias("score")))
+            "host", (F.col("seed") + (1 - F.col("known")) * FOLLOWED
+                     * F.coalesce("got", F.lit(0.0))).alias("score")))
         change = (new.join(scores.withColumnRenamed("score", "old"), "host")
                   .agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0])
         scores = new
         if (change or 0) <= SETTLED:
-            return scores.withColumn("score", F.col("score") / (1 - FOLLOWED))
+            return scores
 
 
 def host_links(pages: DataFrame, url: str, html: str) -> DataFrame:
@@ -94,12 +103,15 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, url: str = "url"
                    .groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust")))
     edges = links.groupBy("a", "b").agg(F.sum("n").alias("n"))
     if not edges.isEmpty():
-        out = edges.groupBy("a").agg(F.sum("n").alias("all"))
-        ahead = stored(edges.join(out, "a").select("a", "b", (F.col("n") / F.col("all")).alias("share")))
+        linking = edges.groupBy("b").agg(F.count("*").alias("hosts"))
+        ahead = stored(edges.join(linking, "b").select("a", "b", (1 / (F.col("hosts") + 1)).alias("share")))
         # Against the links a host takes over distrust by the share of its links that lead there.
-        back = ahead.select(F.col("b").alias("a"), F.col("a").alias("b"), "share")
-        trust = spread(hosts.select("host", F.col("trust").alias("seed")), ahead)
-        distrust = spread(hosts.select("host", F.col("distrust").alias("seed")), back)
+        out = edges.groupBy("a").agg(F.sum("n").alias("all"))
+        back = stored(edges.join(out, "a").select(
+            F.col("b").alias("a"), F.col("a").alias("b"), (F.col("n") / F.col("all")).alias("share")))
+        known = (F.col("trust") + F.col("distrust")).alias("known")
+        trust = spread(hosts.select("host", F.col("trust").alias("seed"), known), ahead)
+        distrust = spread(hosts.select("host", F.col("distrust").alias("seed"), known), back)
         hosts = trust.withColumnRenamed("score", "trust").join(
             distrust.withColumnRenamed("score", "distrust"), "host")
     blocked = (F.col("distrust") >= BLOCK_AT) & (F.col("distrust") > F.col("trust"))
