@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.sources import tables
@@ -12,9 +14,27 @@ LEAST_DAYS = 8
 SCORE = 20
 
 
-def middle(values: str) -> Column:
-    """Median of a sorted array; of an even number of values, the mean of the middle two."""
-    return F.expr(f"({values}[(size({values}) - 1) div 2] + {values}[size({values}) div 2]) / 2D")
+def middle(values: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Median of the first ``n`` values of each sorted row; of an even number, the mean of the middle two."""
+    row = np.arange(len(n))
+    return (values[row, (n - 1) // 2] + values[row, n // 2]) / 2
+
+
+def compare_with_season(day: np.ndarray, units: np.ndarray, season: int, least_days: int) -> tuple[np.ndarray, ...]:
+    """Places of the days with enough others in their season, and the others' median and spread.
+
+    ``day`` has one product's sale days in ascending order.
+    """
+    first, end = np.searchsorted(day, day - season), np.searchsorted(day, day + season, side="right")
+    places = np.flatnonzero(end - first > least_days)
+    first, end = first[places, None], end[places, None]
+    near = first + np.arange((end - first).max(initial=0))
+    other = (near < end) & (near != places[:, None])
+    n = other.sum(axis=1)
+    others = np.sort(np.where(other, units[np.minimum(near, len(day) - 1)], np.nan))  # NaN comes last
+    expected = middle(others, n)
+    spread = middle(np.sort(np.abs(others - expected[:, None])), n)
+    return places, expected, np.fmax(spread, 1)
 
 
 def unusual_sales_days(fact: DataFrame, season: int = SEASON, least_days: int = LEAST_DAYS,
@@ -29,17 +49,22 @@ def unusual_sales_days(fact: DataFrame, season: int = SEASON, least_days: int =
     orders = (fact.where("date_key IS NOT NULL AND product_key IS NOT NULL")
               .groupBy("product_key", "date_key", "invoice").agg(F.sum("quantity").alias("units")))
     days = orders.groupBy("product_key", "date_key").agg(
-        F.sum("units").alias("units"), F.max("units").alias("largest_order")).withColumn("day", F.unix_date("date_key"))
-    near = Window.partitionBy("product_key").orderBy("day").rangeBetween(-season, season)
-    return (days.withColumn("near", F.collect_list(F.struct("day", "units")).over(near))
-            .where(F.size("near") > least_days)
-            .withColumn("others", F.expr("array_sort(transform(filter(near, n -> n.day != day), n -> n.units))"))
-            .withColumn("expected_units", middle("others"))
-            .withColumn("distances", F.expr("array_sort(transform(others, u -> abs(u - expected_units)))"))
-            .withColumn("spread", F.greatest(middle("distances"), F.lit(1.0)))
-            .withColumn("score", (F.col("units") - F.col("expected_units")) / F.col("spread"))
-            .where(F.col("score") > score)
-            .select("product_key", "date_key", "units", "expected_units", "spread", "score", "largest_order"))
+        F.sum("units").alias("units"), F.max("units").alias("largest_order"))
+
+    def compare(product: pa.Table) -> pa.Table:
+        product = product.sort_by("date_key")
+        day, units = product["date_key"].cast(pa.int32()).to_numpy(), product["units"].to_numpy().astype(float)
+        places, expected, spread = compare_with_season(day, units, season, least_days)
+        scores = (units[places] - expected) / spread
+        high = scores > score
+        found = product.take(pa.array(places[high]))
+        return pa.table({"product_key": found["product_key"], "date_key": found["date_key"], "units": found["units"],
+                         "expected_units": expected[high], "spread": spread[high], "score": scores[high],
+                         "largest_order": found["largest_order"]})
+
+    return days.groupBy("product_key").applyInArrow(
+        compare, f"product_key {dict(fact.dtypes)['product_key']}, date_key date, units bigint, expected_units double, "
+                 "spread double, score double, largest_order bigint")
 
 
 def unusual_sales_days_job(spark: SparkSession, root: str) -> DataFrame:
