@@ -20,8 +20,9 @@ def drop_resent_lines(stg: DataFrame) -> DataFrame:
 
     Equal lines in one extract are separate lines, so each distinct line stays as
     often as in the extract that holds most copies of it.  Nulls compare equal.
+    Lines are moved once, to where all their copies are; both counts are made there.
     """
-    copies = stg.groupBy(*tables.LINE_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    copies = stg.repartition(*tables.LINE_COLUMNS).groupBy(*tables.LINE_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_n"))
     return (copies.groupBy(*tables.LINE_COLUMNS).agg(F.max("_n").alias("_n"))
             .select(*tables.LINE_COLUMNS, F.explode(F.sequence(F.lit(1), "_n")).alias("_copy"))
             .drop("_copy"))
