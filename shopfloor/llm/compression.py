@@ -33,6 +33,7 @@ LOCAL = 3  # contexts that end in the same 3 symbols are priced together
 KNOWN_SEQUENCES = 2 ** 21  # sequences and words sent to all tasks
 KNOWN_WORDS = 2 ** 19
 HELD = 4_000_000  # sequences that a task counts before it passes them on
+BLOCK = 4_000_000  # bytes of text scored at once
 SMOOTHING = 0.1
 
 
@@ -61,17 +62,24 @@ def sequences(texts: list[bytes], size: int = 1_000_000) -> Iterator[tuple[np.nd
         yield found[real], np.searchsorted(ends, real + start + ORDER, side="right")
 
 
+def add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in ascending order, and the sum of ``n`` of each."""
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    starts, _ = runs(keys)
+    return keys[starts], np.add.reduceat(n, starts) if len(starts) else n
+
+
 def count_sequences(texts: DataFrame) -> DataFrame:
     """How often each sequence of ``ORDER`` symbols and one more occurs in ``text``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = np.empty(0, np.int64), np.empty(0, np.int64)
         for block in text_blocks(batches, "text"):
             parts = [np.unique(part, return_counts=True) for part, _ in sequences(block.column("text").to_pylist())]
-            found, place = np.unique(np.concatenate([found, *(p[0] for p in parts)]), return_inverse=True)
-            n = np.bincount(place, np.concatenate([n, *(p[1] for p in parts)])).astype(np.int64)
+            found, n = add_up(np.concatenate([found, *(p[0] for p in parts)]), np.concatenate([n, *(p[1] for p in parts)]))
             if len(found) > HELD:
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["sequence", "n"])
-                found, n = found[:0], n[:0]
+                found, n = np.empty(0, np.int64), np.empty(0, np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["sequence", "n"])
 
     return texts.select("text").mapInArrow(work, "sequence bigint, n bigint").groupBy("sequence").agg(F.sum("n").alias("n"))
@@ -186,22 +194,25 @@ def price_sequences(counts: DataFrame, asked: DataFrame) -> DataFrame:
 class Slots:
     """Values by integer key, with one slot for all keys of one hash.
 
-    The last key given for a slot keeps it; the others count as unknown.
+    The last key given for a slot keeps it; the others count as unknown.  Slots hold
+    places in the given arrays, which are not copied, since every worker has its own.
     """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.bits = len(keys).bit_length() + 1
-        self.keys, self.values = np.full(1 << self.bits, -1), np.zeros(1 << self.bits)
-        slots = self.slots(keys)
-        self.keys[slots], self.values[slots] = keys, values
+        self.keys, self.values = keys, values
+        self.places = np.full(1 << self.bits, -1, np.int32)
+        self.places[self.slots(keys)] = np.arange(len(keys), dtype=np.int32)
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Value of each key, and whether the key is known."""
-        slots = self.slots(keys)
-        return self.values[slots], self.keys[slots] == keys
+        if not len(self.keys):
+            return np.zeros(len(keys)), np.zeros(len(keys), bool)
+        places = self.places[self.slots(keys)]
+        return self.values[places], (places >= 0) & (self.keys[places] == keys)
 
 
 def lists(values: pa.Array, owners: np.ndarray, n: int) -> pa.ListArray:
@@ -233,7 +244,7 @@ def score_texts(docs: DataFrame, trained: Column, text: str = "text", id_column:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = Slots(*known)
         prices = np.log10(frequent.column("n").to_numpy() + SMOOTHING)
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK):
             texts, n = block.column("text").to_pylist(), block.num_rows
             score, rare, owners = np.zeros(n), [], []
             for found, owner in sequences(texts):
