@@ -10,7 +10,7 @@ boundaries only.  Each task packs its own documents; no shuffle is needed.
 from __future__ import annotations
 
 import os
-import re
+import string
 from collections import deque
 from collections.abc import Iterator
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopfloor.llm.common import read_table
+from shopfloor.llm.common import read_table, text_blocks, utf8
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
@@ -29,16 +29,21 @@ STREAM = 2_000_000  # ids cut at once; the last window of each such stream is pa
 STEP = 64  # ids between the cuts allowed inside a sentence
 SENTENCE_CUT, INNER_CUT = 4, 24  # penalties, in ids of padding
 KNOWN_WORDS = 400_000  # words whose ids a worker keeps, once or twice over
-WORD_END = re.compile("(?<=[a-zA-Z])(?=[.,] )")
+MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'  # an apostrophe may belong to a contraction
+GAP, OTHER, LETTER, MARK = range(4)
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[list(b" \n")] = GAP
+KINDS[list(string.ascii_letters.encode())] = LETTER
+KINDS[list(MARKS)] = MARK
 
 
 class WordIds:
     """Token ids by white-space separated word.
 
     The tokenizer drops white space and never joins words across it, nor a letter
-    with a comma or full stop, so a word has the same ids in every text.  Frequent
-    words are encoded only once: when ``KNOWN_WORDS`` are known, those not met again
-    before the next time are forgotten.
+    with one of the ``MARKS`` after it, so a word has the same ids in every text.
+    Frequent words are encoded only once: when ``KNOWN_WORDS`` are known, those not met
+    again before the next time are forgotten.
     """
 
     def __init__(self, path: str):
@@ -47,24 +52,45 @@ class WordIds:
         self.sentence_ends = [i for i in ends if i is not None]
         upper, lower = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in "Aa")
         self.ignores_case = upper == lower
-
-    def split(self, text: str) -> list[str]:
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode_new(self, words: list[bytes]) -> None:
+        """Add the ids of ``words``; those of letters only are encoded as one text and told apart by their ends."""
+        plain = [w for w in words if w.isalpha()]
+        ids = np.array(self.tokenizer.encode(b" ".join(plain).decode(), add_special_tokens=False).ids, "<u4")
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist() if len(ids) else []
+        if len(ends) == len(plain):
+            data = ids.tobytes()
+            self.known.update(zip(plain, (data[start:end] for start, end in zip([0, *ends], ends))))
+            words = [w for w in words if not w.isalpha()]
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Little-endian 32-bit ids of each UTF-8 text."""
+        data = b" ".join(texts) + b" "
         if self.ignores_case:
-            text = text.encode().lower().decode()  # A-Z only
-        return WORD_END.sub(" ", text).replace("\n", " ").split(" ")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = list(map(self.split, texts))
-        missing = set().union(*split).difference(self.known)
+            data = data.lower()  # A-Z only
+        kind = KINDS[np.frombuffer(data, np.uint8)]
+        gap = kind == GAP
+        edges = np.flatnonzero((gap[1:] != gap[:-1]) | (kind[:-1] == LETTER) & (kind[1:] == MARK)) + 1
+        edges = np.r_[0, edges, len(data)].astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
+            None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()  # words and gaps
+        words = pieces.dictionary.to_pylist()
+        missing = [w for w in words if w not in self.known]
         self.known.update((w, self.before[w]) for w in missing if w in self.before)
-        new = [w for w in missing if w not in self.before]
-        for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(ids.ids, "<u4").tobytes()
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.encode_new([w for w in missing if w not in self.before])
+        encoded = pa.array([self.known[w] for w in words], pa.binary()).take(pieces.indices)
         if len(self.known) > KNOWN_WORDS:
             self.known, self.before = {}, self.known
-        return encoded
+        places = np.frombuffer(encoded.buffers()[1], np.int32)
+        # A text ends where a gap begins, or inside one if it ends in white space; gaps have no ids.
+        ends = places[np.searchsorted(edges, np.cumsum([len(t) + 1 for t in texts]) - 1)].tolist()
+        ids = encoded.buffers()[2].to_pybytes() if encoded.buffers()[2] else b""
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
 
 WORD_IDS: dict[str, WordIds] = {}  # by tokenizer file, kept for a worker's later tasks
@@ -98,15 +124,19 @@ def choose_cuts(places: list[int], penalties: list[int], size: int) -> list[int]
 def cut_stream(ids: np.ndarray, ends: np.ndarray, sentence_ends: list[int], size: int) -> np.ndarray:
     """Window bounds for documents laid end to end; ``ends`` are the documents' ends."""
     step = min(STEP, size)
-    sentences = np.flatnonzero(np.isin(ids, sentence_ends)) + 1
-    places = np.union1d(np.r_[0, ends], np.setdiff1d(sentences, ends - 1))
-    far = np.flatnonzero(np.diff(places) > step)
-    inner = [np.arange(places[i] + step, places[i + 1], step) for i in far]
-    soft = places
-    places = np.union1d(places, np.concatenate(inner)) if inner else places
-    penalties = np.where(np.isin(places, ends), 0,
-                         np.where(np.isin(places, soft), SENTENCE_CUT, INNER_CUT))
-    return np.array(choose_cuts(places.tolist(), penalties.tolist(), size))
+    penalties = np.full(len(ids) + 1, -1, np.int8)  # by place; -1: no cut
+    is_end = np.zeros(len(ids), bool)
+    for i in sentence_ends:
+        is_end |= ids == i
+    penalties[np.flatnonzero(is_end) + 1] = SENTENCE_CUT
+    penalties[ends - 1] = -1  # only the end mark follows
+    penalties[ends] = penalties[0] = 0
+    places = np.flatnonzero(penalties >= 0)
+    more = (np.diff(places) - 1) // step  # cuts inside each sentence
+    nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+    penalties[np.repeat(places[:-1], more) + nth * step] = INNER_CUT
+    places = np.flatnonzero(penalties >= 0)
+    return np.array(choose_cuts(places.tolist(), penalties[places].tolist(), size))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", id_column: str = "doc_id",
@@ -148,12 +178,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", id_colum
             return out
 
         for batch in batches:
+            encoded = [ids for block in text_blocks([batch], "t") for ids in encoder.encode(block.column("t").to_pylist())]
             for since in range(0, batch.num_rows, 256):
-                own = batch.slice(since, 256)
-                encoded = encoder.encode(own.column(1).to_pylist())
-                names.append(own.column(0))
-                parts += [e + mark for e in encoded]
-                held += sum(map(len, encoded)) // 4
+                own = encoded[since:since + 256]
+                names.append(batch.column(0).slice(since, 256))
+                parts += [ids + mark for ids in own]
+                held += sum(map(len, own)) // 4
                 if held >= STREAM:
                     yield pack()
                     names, parts, held = [], [], 0
@@ -161,7 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", id_colum
             yield pack()
 
     kind = dict(docs.dtypes)[id_column]
-    return docs.select(id_column, F.coalesce(text, F.lit("")).alias("t")).mapInArrow(
+    return docs.select(id_column, utf8(text).alias("t")).mapInArrow(
         work, f"`{id_column}` {kind}, start bigint, ids binary, doc_tokens bigint, "
               "sequence_id bigint, offset bigint")
 
