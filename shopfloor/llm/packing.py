@@ -68,8 +68,9 @@ class WordIds:
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each UTF-8 text."""
+    def encode(self, texts: list[str] | list[bytes]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text, given as a string or in UTF-8."""
+        texts = [t.encode() if isinstance(t, str) else t for t in texts]
         data = b" ".join(texts) + b" "
         if self.ignores_case:
             data = data.lower()  # A-Z only
